@@ -12,14 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from portico.operators import approx as A
+from portico.operators import learn as L
 from portico.operators import quality as Q
 from portico.operators import reports as R
 from portico.operators import runs as RUNS
 from portico.operators.conform import conform
 from portico.operators.gold import catalog_enrich as enrich_with_catalog
-from portico.plans.layers import Layers
-from portico.schemas import RAW_COLUMNS, RAW_SCHEMA
-from portico.sources import legacy
+from portico.operators.gold import seed_catalog
+from portico.plans import etl
+from portico.plans.layers import Layers, utc_now
+from portico.schemas import HOURLY_TABLE_SCHEMA, HOURLY_TABLE_SPEC, RAW_COLUMNS, RAW_SCHEMA, SILVER_COLUMNS
+from portico.session import new_warehouse
+from portico.sources import legacy, sinks
+from portico.sources.sinks import Warehouse, create_table_if_absent
 from portico.sources.scan import read_table, scan_log_table, spread_input, with_line_position
 
 
@@ -294,3 +300,76 @@ def hourly_listing(spark, data_dir):
 
 def daily_listing(spark, data_dir):
     return R.daily_listing(layers(spark, data_dir).daily)
+
+
+# --------------------------------------------------------------------------- stored layers
+
+def _fresh_warehouse(spark: SparkSession, label: str) -> Warehouse:
+    return Warehouse(new_warehouse(spark, label))
+
+
+def bronze_ingest(spark, data_dir):
+    """Append every raw line to a fresh bronze table; returns the stored bronze rows."""
+    wh = _fresh_warehouse(spark, "bronze")
+    etl.bronze_ingest(spark, raw_log(spark, data_dir, positions=True), wh)
+    return etl.read_bronze(spark, wh)
+
+
+def silver_load(spark, data_dir):
+    """Store bronze, then rebuild silver (partitioned by event year) and quarantine from it."""
+    wh = _fresh_warehouse(spark, "silver")
+    etl.bronze_ingest(spark, raw_log(spark, data_dir, positions=True), wh)
+    etl.silver_load(spark, wh)
+    return spark.read.parquet(wh.path(etl.SILVER)).select(*SILVER_COLUMNS)
+
+
+def gold_refresh(spark, data_dir):
+    """Load bronze and silver, then empty and rebuild gold; returns each table's row count."""
+    wh = _fresh_warehouse(spark, "gold")
+    etl.bronze_ingest(spark, raw_log(spark, data_dir, positions=True), wh)
+    etl.silver_load(spark, wh)
+    return etl.gold_refresh_counts(spark, etl.gold_refresh(spark, wh))
+
+
+def etl_daily_run(spark, data_dir):
+    """The whole daily run into empty layers; returns its run-log rows."""
+    wh = _fresh_warehouse(spark, "daily")
+    return etl.etl_daily_run(spark, raw_log(spark, data_dir, positions=True), wh)
+
+
+def catalog_seed(spark, data_dir):
+    """Seed the stored catalogue with the standard codes; returns the catalogue afterwards."""
+    wh = _fresh_warehouse(spark, "catalog")
+    return seed_catalog(spark, read_table(spark, data_dir, "vehicle_types"), wh.path("vehicle_types"))
+
+
+def table_shape(spark, data_dir):
+    """Shape the hourly roll-up to the declared hourly table and store it, creating it if absent."""
+    wh = _fresh_warehouse(spark, "shaped")
+    name = f"gold_hourly_{abs(hash(wh.root)) % 10**8}"
+    create_table_if_absent(spark, name, wh.path("gold_hourly"), HOURLY_TABLE_SCHEMA)
+    shaped = sinks.table_shape(layers(spark, data_dir).hourly, HOURLY_TABLE_SPEC, run_ts=utc_now())
+    shaped.write.mode("append").parquet(wh.path("gold_hourly"))
+    return spark.read.parquet(wh.path("gold_hourly"))
+
+
+# --------------------------------------------------------------------------- sketches and models
+
+def approx_distinct_plates_daily(spark, data_dir):
+    return A.approx_distinct_plates_daily(layers(spark, data_dir).silver)
+
+
+def approx_critical_hours(spark, data_dir):
+    return A.approx_critical_hours(layers(spark, data_dir).hourly)
+
+
+def approx_top_plates(spark, data_dir):
+    return A.approx_top_plates(layers(spark, data_dir).silver)
+
+
+def overcapacity_classifier(spark, data_dir):
+    return L.overcapacity_classifier(layers(spark, data_dir).silver)
+
+
+def hourly_demand_forecast(spark, data_dir):
+    return L.hourly_demand_forecast(layers(spark, data_dir).hourly)

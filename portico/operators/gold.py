@@ -160,3 +160,20 @@ CATALOG_SEED = (
     ("minibus", "Minibús", "Pesado"),
     ("otro", "Otro tipo de vehículo", "Otro"),
 )
+
+
+def seed_catalog(spark, catalog, path: str):
+    """Write the catalogue with every standard code it lacks added (active), existing rows kept.
+
+    Codes compare exactly; rerunning adds nothing.  Returns the stored catalogue.
+    """
+    from portico.sources.sinks import insert_if_absent
+
+    existing = catalog.select("tipo_vehiculo", "descripcion", "categoria_general", "es_activo")
+    existing.write.mode("overwrite").parquet(path)
+    seeds = spark.createDataFrame(
+        [(code, desc, cls, True) for code, desc, cls in CATALOG_SEED],
+        "tipo_vehiculo string, descripcion string, categoria_general string, es_activo boolean",
+    )
+    insert_if_absent(spark, seeds, path, ["tipo_vehiculo"])
+    return spark.read.parquet(path)

@@ -71,3 +71,26 @@ RUN_LOG_SCHEMA = T.StructType([
     T.StructField("records_inserted", T.LongType()),
     T.StructField("records_failed", T.LongType()),
 ])
+
+
+def _hourly_spec():
+    from portico.sources.sinks import ColumnSpec
+
+    return (
+        ColumnSpec("event_date", T.DateType()),
+        ColumnSpec("event_hour", T.IntegerType()),
+        ColumnSpec("vehicle_type", T.StringType()),
+        ColumnSpec("total_accesses", T.LongType(), 0),
+        ColumnSpec("over_capacity_count", T.LongType(), 0),
+        ColumnSpec("is_holiday", T.BooleanType(), False),
+        ColumnSpec("is_vacation", T.BooleanType(), False),
+        ColumnSpec("year", T.IntegerType()),
+    )
+
+
+# Declared hourly gold table: columns, types and defaults, plus audit stamps.
+HOURLY_TABLE_SPEC = _hourly_spec()
+HOURLY_TABLE_SCHEMA = T.StructType(
+    [T.StructField(c.name, c.dtype, True) for c in HOURLY_TABLE_SPEC]
+    + [T.StructField("created_at", T.TimestampNTZType()), T.StructField("updated_at", T.TimestampNTZType())]
+)
