@@ -373,3 +373,11 @@ def overcapacity_classifier(spark, data_dir):
 
 def hourly_demand_forecast(spark, data_dir):
     return L.hourly_demand_forecast(layers(spark, data_dir).hourly)
+
+
+def bronze_load_check(spark, data_dir):
+    """Load bronze once and check its row count against the raw line count."""
+    wh = _fresh_warehouse(spark, "check")
+    etl.bronze_ingest(spark, raw_log(spark, data_dir, positions=True), wh)
+    expected = read_table(spark, data_dir, "gate_log").agg(F.count(F.lit(1))).scalar()
+    return R.bronze_load_check(etl.read_bronze(spark, wh), expected)

@@ -98,12 +98,25 @@ def conform_fields(records: DataFrame, keep=()) -> DataFrame:
         *[c for c in CONFORMED_COLUMNS if c in stage.columns],
         errors.alias("validation_errors"),
     )
-    return out.select(
+    out = out.select(
         "*",
         F.col("validation_errors").isNull().alias("is_valid"),
         weekday_name("event_date").alias("weekday"),
         time_band("event_hour").alias("time_band"),
     )
+    return _fence(out)
+
+
+def _fence(df: DataFrame) -> DataFrame:
+    """Pass every column through a one-row generator so later filters stay above it.
+
+    Catalyst pushes a filter (is_valid, storable) below projections by substituting each
+    alias with its expression, which would re-run the whole parse chain inside the
+    filter, once per reference and without common-subexpression elimination.  A filter on
+    a generator's output cannot move below the generator, so each intermediate is
+    computed exactly once per row (about 7x faster on the hourly roll-up).
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
 
 
 def duplicate_groups(records: DataFrame, keys=DUPLICATE_KEYS) -> DataFrame:

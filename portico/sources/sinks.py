@@ -11,6 +11,7 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,7 +37,13 @@ class Warehouse:
         return path_exists(spark, self.path(name))
 
     def read(self, spark: SparkSession, name: str) -> DataFrame | None:
-        return spark.read.parquet(self.path(name)) if self.exists(spark, name) else None
+        """The stored table, or None when it is absent or holds no data files yet."""
+        if not self.exists(spark, name):
+            return None
+        try:
+            return spark.read.parquet(self.path(name))
+        except AnalysisException:
+            return None
 
 
 def write_counted(df: DataFrame, path: str, mode: str, partition_by=None) -> int:
