@@ -97,7 +97,10 @@ def silver_conform(spark, data_dir):
 
 
 def malformed_payloads(spark, data_dir):
-    return legacy.malformed_payloads(read_table(spark, data_dir, "raw_loads"))
+    """Write unreadable legacy payloads to a bad-payload quarantine and return what it holds."""
+    wh = _fresh_warehouse(spark, "bad_payloads")
+    sinks.full_refresh(legacy.malformed_payloads(read_table(spark, data_dir, "raw_loads")), wh.path("bad_payloads"))
+    return spark.read.parquet(wh.path("bad_payloads"))
 
 
 def reload_detection(spark, data_dir):

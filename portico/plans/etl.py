@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from datetime import datetime
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from portico.operators import conform as C
@@ -23,7 +23,7 @@ from portico.plans.layers import utc_now
 from portico.schemas import BRONZE_COLUMNS, RUN_LOG_SCHEMA
 from portico.sources import legacy
 from portico.sources.bronze import bronze_rows
-from portico.sources.sinks import Warehouse, full_refresh, insert_if_absent
+from portico.sources.sinks import Warehouse, full_refresh, insert_if_absent, upsert_table
 
 BRONZE, SILVER, QUARANTINE = "bronze", "silver", "quarantine"
 HOURLY, DAILY, TYPE_SUMMARY, BANDS, RUN_LOG = "gold_hourly", "gold_daily", "gold_type_summary", "gold_band_patterns", "run_log"
@@ -33,10 +33,14 @@ GOLD_TABLES = (HOURLY, DAILY, TYPE_SUMMARY, BANDS)
 BRONZE_PARTITION = "load_year"
 
 
-def bronze_ingest(spark: SparkSession, raw: DataFrame, wh: Warehouse, loaded_at: datetime | None = None) -> int:
-    """Append raw lines to bronze unless their id is already stored; returns rows appended."""
+def bronze_ingest(spark: SparkSession, raw: DataFrame, wh: Warehouse, loaded_at: datetime | None = None,
+                  seen: Observation | None = None) -> int:
+    """Append raw lines to bronze unless their id is already stored; returns rows appended.
+
+    ``seen``, when given, observes the number of lines offered in the same pass.
+    """
     rows = bronze_rows(raw, loaded_at or utc_now()).withColumn(BRONZE_PARTITION, F.year("event_date"))
-    return insert_if_absent(spark, rows, wh.path(BRONZE), ["bronze_id"], partition_by=[BRONZE_PARTITION])
+    return insert_if_absent(spark, rows, wh.path(BRONZE), ["bronze_id"], partition_by=[BRONZE_PARTITION], seen=seen)
 
 
 def read_bronze(spark: SparkSession, wh: Warehouse) -> DataFrame | None:
@@ -75,6 +79,30 @@ def silver_load(spark: SparkSession, wh: Warehouse) -> SilverResult:
     return SilverResult("SUCCESS", inserted + failed, inserted, failed)
 
 
+@dataclass
+class ConformReport:
+    status: str
+    processed: int = 0
+    inserted: int = 0
+    failed: int = 0
+    malformed: int = 0
+
+
+def legacy_conform_report(loads: DataFrame) -> ConformReport:
+    """Counts of a legacy bronze conform in one aggregate: rows processed, conformed,
+    refused by the silver table, and skipped as malformed.  Empty input is NO_DATA."""
+    parsed = legacy.parse_payload(loads)
+    readable = F.col("_p").isNotNull() & F.col("_p._unreadable").isNull()
+    conformed = C.with_reject_reasons(C.conform(legacy.unpack_payloads(loads)))
+    stats = conformed.agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("reject_reasons").isNull()).alias("ok")
+    ).first()
+    total = parsed.agg(F.count(F.lit(1)).alias("n"), F.count_if(~readable).alias("bad")).first()
+    if not total["n"]:
+        return ConformReport("NO_DATA")
+    return ConformReport("SUCCESS", int(total["n"]), int(stats["ok"]), int(stats["n"] - stats["ok"]), int(total["bad"]))
+
+
 @dataclass
 class GoldResult:
     row_counts: dict = field(default_factory=dict)
@@ -91,12 +119,16 @@ def gold_key_clashes(hourly: DataFrame, daily: DataFrame) -> tuple[int, int]:
 
 def gold_refresh(spark: SparkSession, wh: Warehouse) -> GoldResult:
     """Empty every gold table and rebuild hourly, then daily from stored hourly, then the
-    type summary and band patterns, all from stored silver."""
+    type summary (an upsert by vehicle type that stamps ``updated_at``) and band patterns,
+    all from stored silver."""
     silver = wh.read(spark, SILVER)
+    for name in GOLD_TABLES:
+        if name != TYPE_SUMMARY and wh.exists(spark, name):
+            full_refresh(spark.createDataFrame([], wh.read(spark, name).schema), wh.path(name))
     n_hourly = full_refresh(G.gold_hourly(silver), wh.path(HOURLY))
     hourly = wh.read(spark, HOURLY)
     n_daily = full_refresh(G.gold_daily(hourly, G.daily_gate_counts(silver)), wh.path(DAILY))
-    n_summary = full_refresh(G.gold_type_summary(silver), wh.path(TYPE_SUMMARY))
+    n_summary = upsert_table(spark, G.gold_type_summary(silver), wh.path(TYPE_SUMMARY), ["vehicle_type"], utc_now())
     full_refresh(G.gold_band_patterns(hourly), wh.path(BANDS))
     h, d = gold_key_clashes(hourly, wh.read(spark, DAILY))
     return GoldResult({HOURLY: n_hourly, DAILY: n_daily, TYPE_SUMMARY: n_summary}, h, d)
@@ -147,9 +179,9 @@ def etl_daily_run(spark: SparkSession, raw: DataFrame, wh: Warehouse, run_id: st
         return status
 
     def extract():
-        total = raw.count()
-        appended = bronze_ingest(spark, raw, wh, run_ts)
-        return "SUCCESS", (total, appended, 0)
+        seen = Observation()
+        appended = bronze_ingest(spark, raw, wh, run_ts, seen=seen)
+        return "SUCCESS", (int(seen.get.get("rows", 0) or 0), appended, 0)
 
     def transform():
         res = silver_load(spark, wh)

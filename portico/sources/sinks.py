@@ -74,12 +74,16 @@ def replace_partitions(df: DataFrame, path: str, partition_by) -> int:
     return int(obs.get.get("rows", 0) or 0)
 
 
-def insert_if_absent(spark: SparkSession, source: DataFrame, path: str, keys, partition_by=None) -> int:
+def insert_if_absent(spark: SparkSession, source: DataFrame, path: str, keys, partition_by=None,
+                     seen: Observation | None = None) -> int:
     """Append the rows of ``source`` whose keys the table does not hold yet (ON CONFLICT DO NOTHING).
 
-    ``source`` must hold one row per key.  Returns the rows appended.
+    ``source`` must hold one row per key.  Returns the rows appended; when ``seen`` is
+    given it also observes, in the same pass, how many source rows were offered.
     """
     keys = list(keys)
+    if seen is not None:
+        source = source.observe(seen, F.count(F.lit(1)).alias("rows"))
     if path_exists(spark, path):
         existing = spark.read.parquet(path).select(*keys)
         cond = [source[k].eqNullSafe(existing[k]) for k in keys]
@@ -87,6 +91,21 @@ def insert_if_absent(spark: SparkSession, source: DataFrame, path: str, keys, pa
     return write_counted(source, path, "append", partition_by)
 
 
+def upsert_table(spark: SparkSession, source: DataFrame, path: str, keys, run_ts, stamp_col: str = "updated_at") -> int:
+    """Merge ``source`` into the table at ``path`` (see :func:`upsert`) and store the result.
+
+    The merge is checkpointed to the shared folder before the table is replaced, so the
+    write never reads the files it overwrites.  Returns the rows stored.
+    """
+    if path_exists(spark, path):
+        merged = upsert(spark.read.parquet(path), source, keys, run_ts, stamp_col=stamp_col)
+        merged = merged.checkpoint(eager=True)
+    else:
+        reject_duplicate_keys(source, keys)
+        merged = source.withColumn(stamp_col, F.lit(run_ts).cast("timestamp_ntz"))
+    return write_counted(merged, path, "overwrite")
+
+
 class DuplicateKeyError(ValueError):
     """A merge source holds some key more than once."""
 
