@@ -72,10 +72,11 @@ def overcapacity_classifier(silver: DataFrame, holdout_fraction: float = 0.2) ->
 def classifier_quality(scored: DataFrame) -> float:
     """Area under the ROC curve of held-out predictions."""
     ev = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label")
-    return ev.evaluate(scored.select(
+    pairs = scored.select(
         F.col("probability").cast("double").alias("probability"),
         F.col("over_capacity").cast("double").alias("label"),
-    ))
+    ).checkpoint(eager=True)
+    return ev.evaluate(pairs)
 
 
 def demand_features(hourly: DataFrame) -> DataFrame:

@@ -23,7 +23,8 @@ from portico.plans.layers import utc_now
 from portico.schemas import BRONZE_COLUMNS, RUN_LOG_SCHEMA
 from portico.sources import legacy
 from portico.sources.bronze import bronze_rows
-from portico.sources.sinks import Warehouse, full_refresh, insert_if_absent, upsert_table
+from portico.functions.cleanse import parse_date_lenient
+from portico.sources.sinks import Warehouse, full_refresh, insert_if_absent, touched_values, upsert_table
 
 BRONZE, SILVER, QUARANTINE = "bronze", "silver", "quarantine"
 HOURLY, DAILY, TYPE_SUMMARY, BANDS, RUN_LOG = "gold_hourly", "gold_daily", "gold_type_summary", "gold_band_patterns", "run_log"
@@ -40,7 +41,11 @@ def bronze_ingest(spark: SparkSession, raw: DataFrame, wh: Warehouse, loaded_at:
     ``seen``, when given, observes the number of lines offered in the same pass.
     """
     rows = bronze_rows(raw, loaded_at or utc_now()).withColumn(BRONZE_PARTITION, F.year("event_date"))
-    return insert_if_absent(spark, rows, wh.path(BRONZE), ["bronze_id"], partition_by=[BRONZE_PARTITION], seen=seen)
+    # A line's id can only be stored under the year of its own date, so only those bronze
+    # partitions are compared; the years come from one cheap pass over the dates.
+    years = touched_values(raw.select(F.year(parse_date_lenient("fecha")).alias("y")), "y")
+    return insert_if_absent(spark, rows, wh.path(BRONZE), ["bronze_id"], partition_by=[BRONZE_PARTITION],
+                            seen=seen, only_partitions=(BRONZE_PARTITION, years))
 
 
 def read_bronze(spark: SparkSession, wh: Warehouse) -> DataFrame | None:

@@ -50,6 +50,9 @@ def write_counted(df: DataFrame, path: str, mode: str, partition_by=None) -> int
     """Write ``df`` and return how many rows the write itself produced (one pass, no recount)."""
     obs = Observation()
     writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode)
+    if mode == "overwrite":
+        # A full replace: partitions absent from ``df`` must disappear too.
+        writer = writer.option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -61,6 +64,11 @@ def full_refresh(df: DataFrame, path: str, partition_by=None) -> int:
     return write_counted(df, path, "overwrite", partition_by)
 
 
+def touched_values(df: DataFrame, col: str) -> list:
+    """Distinct values of a low-cardinality column (e.g. an event year), read back as a list."""
+    return [r[0] for r in df.select(col).distinct().collect()]
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by) -> int:
     """Overwrite only the partitions ``df`` holds; other partitions stay untouched."""
     obs = Observation()
@@ -75,17 +83,27 @@ def replace_partitions(df: DataFrame, path: str, partition_by) -> int:
 
 
 def insert_if_absent(spark: SparkSession, source: DataFrame, path: str, keys, partition_by=None,
-                     seen: Observation | None = None) -> int:
+                     seen: Observation | None = None, only_partitions: tuple | None = None) -> int:
     """Append the rows of ``source`` whose keys the table does not hold yet (ON CONFLICT DO NOTHING).
 
     ``source`` must hold one row per key.  Returns the rows appended; when ``seen`` is
     given it also observes, in the same pass, how many source rows were offered.
+    ``only_partitions`` = (column, values) limits the comparison to the stored partitions
+    a source row can fall in, so the table's other partitions are never read.
     """
     keys = list(keys)
     if seen is not None:
         source = source.observe(seen, F.count(F.lit(1)).alias("rows"))
     if path_exists(spark, path):
-        existing = spark.read.parquet(path).select(*keys)
+        existing = spark.read.parquet(path)
+        if only_partitions is not None:
+            col, values = only_partitions
+            known = [v for v in values if v is not None]
+            cond = F.col(col).isin(*known) if known else F.lit(False)
+            if any(v is None for v in values):
+                cond = cond | F.col(col).isNull()
+            existing = existing.filter(cond)
+        existing = existing.select(*keys)
         cond = [source[k].eqNullSafe(existing[k]) for k in keys]
         source = source.join(existing, cond, "left_anti")
     return write_counted(source, path, "append", partition_by)

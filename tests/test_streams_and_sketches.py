@@ -2,6 +2,7 @@
 
 import csv
 import os
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -147,5 +148,6 @@ def test_golden_day(spark):
     crit = R.critical_hours(lay.hourly).collect()
     assert [(c.event_hour, c.occupancy_level) for c in crit] == [(7, "Alto")]
     both = R.holiday_comparison(lay.daily).collect()
-    assert [(b.day_type, b.records, b.avg_accesses) for b in both] == [("Descanso Oficial", 0, None), ("Día Normal", 1, d.avg_per_hour)]
+    assert [(b.day_type, b.records, b.avg_accesses, b.total_accesses) for b in both] == \
+        [("Descanso Oficial", 0, None, None), ("Día Normal", 1, Decimal("5.00"), 5)]
     assert etl.STAGES[0] == "extract_to_bronze"
