@@ -1,7 +1,7 @@
 """Models over the access history, trained and scored with Spark MLlib.
 
 Features are built with native expressions from silver and gold; MLlib fits the models
-with distributed passes over the training rows.  Both models are judged on held-out
+with distributed passes over the training rows.  Both models are evaluated on held-out
 later dates, so no future entry informs a past prediction.
 """
 
@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
@@ -24,7 +23,7 @@ def _split_by_date(df: DataFrame, date_col: str, holdout_fraction: float):
     passes, and each would otherwise recompute the whole cleaning plan.
     """
     df = df.checkpoint(eager=True)
-    cut = df.select(F.unix_date(F.col(date_col)).alias("d")).approxQuantile("d", [1 - holdout_fraction], 0.001)[0]
+    cut = df.agg(F.percentile_approx(F.unix_date(F.col(date_col)), 1 - holdout_fraction, 10000)).first()[0]
     before = F.unix_date(F.col(date_col)) < F.lit(int(cut))
     return df.filter(before), df.filter(~before)
 
@@ -69,14 +68,13 @@ def overcapacity_classifier(silver: DataFrame, holdout_fraction: float = 0.2) ->
     )
 
 
-def classifier_quality(scored: DataFrame) -> float:
-    """Area under the ROC curve of held-out predictions."""
-    ev = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label")
-    pairs = scored.select(
-        F.col("probability").cast("double").alias("probability"),
-        F.col("over_capacity").cast("double").alias("label"),
-    ).checkpoint(eager=True)
-    return ev.evaluate(pairs)
+def classifier_quality(scored: DataFrame) -> dict:
+    """Held-out accuracy of the predictions and of always predicting the majority class."""
+    r = scored.agg(
+        F.avg((F.col("predicted_over_capacity") == F.col("over_capacity")).cast("double")).alias("accuracy"),
+        F.avg(F.col("over_capacity").cast("double")).alias("positive_rate"),
+    ).first()
+    return {"accuracy": r["accuracy"], "baseline": max(r["positive_rate"], 1 - r["positive_rate"])}
 
 
 def demand_features(hourly: DataFrame) -> DataFrame:
@@ -114,7 +112,10 @@ def hourly_demand_forecast(hourly: DataFrame, holdout_fraction: float = 0.2) ->
     )
 
 
-def forecast_error(forecast: DataFrame) -> float:
-    """Root mean squared error of held-out forecasts."""
-    ev = RegressionEvaluator(labelCol="observed_accesses", predictionCol="forecast_accesses", metricName="rmse")
-    return ev.evaluate(forecast.withColumn("observed_accesses", F.col("observed_accesses").cast("double")))
+def forecast_error(forecast: DataFrame) -> dict:
+    """Root mean squared error of held-out forecasts, and of forecasting the held-out mean."""
+    r = forecast.agg(
+        F.sqrt(F.avg((F.col("observed_accesses") - F.col("forecast_accesses")) ** 2)).alias("rmse"),
+        F.stddev_pop(F.col("observed_accesses")).alias("baseline"),
+    ).first()
+    return {"rmse": r["rmse"], "baseline": r["baseline"]}

@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from datetime import datetime
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portico.operators import conform as C
@@ -34,18 +34,14 @@ GOLD_TABLES = (HOURLY, DAILY, TYPE_SUMMARY, BANDS)
 BRONZE_PARTITION = "load_year"
 
 
-def bronze_ingest(spark: SparkSession, raw: DataFrame, wh: Warehouse, loaded_at: datetime | None = None,
-                  seen: Observation | None = None) -> int:
-    """Append raw lines to bronze unless their id is already stored; returns rows appended.
-
-    ``seen``, when given, observes the number of lines offered in the same pass.
-    """
+def bronze_ingest(spark: SparkSession, raw: DataFrame, wh: Warehouse, loaded_at: datetime | None = None) -> int:
+    """Append raw lines to bronze unless their id is already stored; returns rows appended."""
     rows = bronze_rows(raw, loaded_at or utc_now()).withColumn(BRONZE_PARTITION, F.year("event_date"))
     # A line's id can only be stored under the year of its own date, so only those bronze
     # partitions are compared; the years come from one cheap pass over the dates.
     years = touched_values(raw.select(F.year(parse_date_lenient("fecha")).alias("y")), "y")
     return insert_if_absent(spark, rows, wh.path(BRONZE), ["bronze_id"], partition_by=[BRONZE_PARTITION],
-                            seen=seen, only_partitions=(BRONZE_PARTITION, years))
+                            only_partitions=(BRONZE_PARTITION, years))
 
 
 def read_bronze(spark: SparkSession, wh: Warehouse) -> DataFrame | None:
@@ -184,9 +180,9 @@ def etl_daily_run(spark: SparkSession, raw: DataFrame, wh: Warehouse, run_id: st
         return status
 
     def extract():
-        seen = Observation()
-        appended = bronze_ingest(spark, raw, wh, run_ts, seen=seen)
-        return "SUCCESS", (int(seen.get.get("rows", 0) or 0), appended, 0)
+        offered = raw.count()
+        appended = bronze_ingest(spark, raw, wh, run_ts)
+        return "SUCCESS", (offered, appended, 0)
 
     def transform():
         res = silver_load(spark, wh)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,17 +46,32 @@ class Warehouse:
             return None
 
 
+def stored_rows(spark: SparkSession, path: str) -> int:
+    """Rows a Parquet table holds (answered from file footers); 0 when it does not exist."""
+    if not path_exists(spark, path):
+        return 0
+    try:
+        return spark.read.parquet(path).count()
+    except AnalysisException:
+        return 0
+
+
 def write_counted(df: DataFrame, path: str, mode: str, partition_by=None) -> int:
-    """Write ``df`` and return how many rows the write itself produced (one pass, no recount)."""
-    obs = Observation()
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode)
+    """Write ``df`` and return how many rows the write added.
+
+    The count comes from the stored files (one writer per table is assumed), not from a
+    second evaluation of ``df``.
+    """
+    spark = df.sparkSession
+    before = stored_rows(spark, path) if mode == "append" else 0
+    writer = df.write.mode(mode)
     if mode == "overwrite":
         # A full replace: partitions absent from ``df`` must disappear too.
         writer = writer.option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return int(obs.get.get("rows", 0) or 0)
+    return stored_rows(spark, path) - before
 
 
 def full_refresh(df: DataFrame, path: str, partition_by=None) -> int:
@@ -69,31 +84,25 @@ def touched_values(df: DataFrame, col: str) -> list:
     return [r[0] for r in df.select(col).distinct().collect()]
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by) -> int:
+def replace_partitions(df: DataFrame, path: str, partition_by) -> None:
     """Overwrite only the partitions ``df`` holds; other partitions stay untouched."""
-    obs = Observation()
     (
-        df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
     )
-    return int(obs.get.get("rows", 0) or 0)
 
 
 def insert_if_absent(spark: SparkSession, source: DataFrame, path: str, keys, partition_by=None,
-                     seen: Observation | None = None, only_partitions: tuple | None = None) -> int:
+                     only_partitions: tuple | None = None) -> int:
     """Append the rows of ``source`` whose keys the table does not hold yet (ON CONFLICT DO NOTHING).
 
-    ``source`` must hold one row per key.  Returns the rows appended; when ``seen`` is
-    given it also observes, in the same pass, how many source rows were offered.
-    ``only_partitions`` = (column, values) limits the comparison to the stored partitions
-    a source row can fall in, so the table's other partitions are never read.
+    ``source`` must hold one row per key.  Returns the rows appended.  ``only_partitions``
+    = (column, values) limits the comparison to the stored partitions a source row can
+    fall in, so the table's other partitions are never read.
     """
     keys = list(keys)
-    if seen is not None:
-        source = source.observe(seen, F.count(F.lit(1)).alias("rows"))
     if path_exists(spark, path):
         existing = spark.read.parquet(path)
         if only_partitions is not None:

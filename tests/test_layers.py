@@ -86,3 +86,12 @@ def test_incremental_refresh_equals_batch(spark, small_dir, scratch):
         refresh_touched_years(spark, raw.filter(F.col("source_file").isin(*part)), wh)
     batch = Layers(raw, ids=False).daily.select(*DAILY_COLUMNS)
     assert _rows(stored_daily(spark, wh)) == _rows(batch)
+
+
+def test_legacy_conform_report_counts(spark, small_dir):
+    loads = spark.read.parquet(os.path.join(small_dir, "raw_loads.parquet"))
+    rep = etl.legacy_conform_report(loads)
+    assert rep.status == "SUCCESS" and rep.processed == loads.count()
+    assert rep.malformed == jobs.malformed_payloads(spark, small_dir).count()
+    assert rep.inserted + rep.failed + rep.malformed == rep.processed
+    assert etl.legacy_conform_report(loads.limit(0)).status == "NO_DATA"

@@ -123,14 +123,16 @@ def test_models_score_held_out_dates(spark, small_dir):
     lay = jobs.layers(spark, small_dir)
     scored = L.overcapacity_classifier(lay.silver)
     assert scored.count() > 0
-    assert 0.0 <= L.classifier_quality(scored) <= 1.0
+    q = L.classifier_quality(scored)
+    assert q["accuracy"] >= q["baseline"] - 0.02
     forecast = L.hourly_demand_forecast(lay.hourly)
     assert forecast.filter(F.col("forecast_accesses") < 0).count() == 0
-    assert L.forecast_error(forecast) >= 0.0
+    err = L.forecast_error(forecast)
+    assert err["rmse"] <= 1.5 * err["baseline"] + 0.5
 
 
 def test_golden_day(spark):
-    """Six sedan entries on one Monday, one with an invalid plate."""
+    """Six sedan entries on one Monday, one with an invalid plate (made up for the test)."""
     times = [("07:10:00", "no"), ("07:20:00", "sí"), ("08:05:00", "no"), ("08:06:00", "no"), ("13:00:00", "no")]
     rows = [("f.csv", "2024-03-04", t, "sedan", f"PLT-10{i}", "1", "no", "no", None, oc, "no", "no", "2024")
             for i, (t, oc) in enumerate(times)]
