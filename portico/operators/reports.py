@@ -482,12 +482,18 @@ def problem_types(summary: DataFrame) -> DataFrame:
     )
 
 
-def type_overview(summary: DataFrame) -> DataFrame:
-    """Headline columns of the type summary, largest types first."""
-    return summary.select(
-        "vehicle_type", "total_accesses", "valid_accesses", "valid_pct", "first_access",
-        "last_access", "active_days", "over_capacity_events",
-    ).orderBy(F.col("total_accesses").desc(), F.col("vehicle_type").asc_nulls_first())
+# Column subsets of the type overview: the headline view, a validity view, a calendar view.
+OVERVIEW_HEADLINE = (
+    "vehicle_type", "total_accesses", "valid_accesses", "valid_pct", "first_access",
+    "last_access", "active_days", "over_capacity_events",
+)
+OVERVIEW_VALIDITY = ("vehicle_type", "total_accesses", "valid_accesses", "invalid_accesses", "valid_pct")
+OVERVIEW_CALENDAR = ("vehicle_type", "total_accesses", "holiday_accesses", "vacation_accesses", "over_capacity_events")
+
+
+def type_overview(summary: DataFrame, cols=OVERVIEW_HEADLINE) -> DataFrame:
+    """Chosen columns of the type summary (headline by default), largest types first."""
+    return summary.select(*cols).orderBy(F.col("total_accesses").desc(), F.col("vehicle_type").asc_nulls_first())
 
 
 # --------------------------------------------------------------------------- silver profiles

@@ -89,3 +89,19 @@ def new_bronze_rows(candidates: DataFrame, existing: DataFrame | None) -> DataFr
     if existing is None:
         return candidates
     return candidates.join(existing.select("bronze_id"), "bronze_id", "left_anti")
+
+
+def bronze_scan(bronze: DataFrame, limit: int | None = None) -> DataFrame:
+    """Id and payload of stored bronze rows; with a positive ``limit`` the first rows by id.
+
+    No limit (or 0) reads everything without sorting; a limit plans as a top-k.
+    """
+    rows = bronze.select("bronze_id", "raw_record")
+    if limit:
+        rows = rows.orderBy("bronze_id").limit(limit)
+    return rows
+
+
+def scan_status(rows: DataFrame) -> str:
+    """'NO_DATA' for an empty scan, else 'READY' (checks a single row)."""
+    return "NO_DATA" if rows.isEmpty() else "READY"
