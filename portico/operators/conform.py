@@ -37,6 +37,50 @@ DUPLICATE_KEYS = ("plate", "event_ts")
 MAX_PLATE_LEN, MAX_TYPE_LEN, MAX_PHOTO_LEN = 20, 50, 255
 
 
+def _timestamp_stage(df: DataFrame) -> DataFrame:
+    """Add event_date, event_hour, event_ts and the private ``_ts_missing`` flag.
+
+    Each intermediate (stripped text, split parts, the day) is its own column, so later
+    projections read it by name instead of recomputing it.
+    """
+    df = df.select(
+        "*",
+        (F.col("fecha").isNull() | F.col("hora").isNull()).alias("_ts_missing"),
+        strip("fecha").alias("_fecha"),
+        strip("hora").alias("_hora"),
+    )
+    df = df.select(
+        "*",
+        F.split(F.when(F.col("_fecha").rlike(ISO_DATE), F.col("_fecha")), "-").alias("_dp"),
+        F.split(F.when(F.col("_hora").rlike(HMS_TIME), F.col("_hora")), ":").alias("_tp"),
+    )
+    df = df.select(
+        "*",
+        *[F.col("_dp")[i].cast("int").alias(n) for i, n in enumerate(("_y", "_mo", "_d"))],
+        *[F.col("_tp")[i].cast("int").alias(n) for i, n in enumerate(("_h", "_mi", "_s"))],
+    )
+    time_ok = (F.col("_h") <= 23) & (F.col("_mi") <= 59) & (F.col("_s") <= 59)
+    day = F.when(
+        F.col("_y") >= 1,
+        F.try_make_timestamp_ntz("_y", "_mo", "_d", F.lit(0), F.lit(0), F.lit(0)),
+    )
+    df = df.select("*", day.alias("_day"), F.when(time_ok, F.col("_h")).alias("event_hour"))
+    event_ts = F.when(
+        F.col("_day").isNotNull() & F.col("event_hour").isNotNull(),
+        F.try_make_timestamp_ntz("_y", "_mo", "_d", "_h", "_mi", "_s"),
+    )
+    return df.select("*", F.to_date("_day").alias("event_date"), event_ts.alias("event_ts"))
+
+
+def duplicate_key_fields(records: DataFrame) -> DataFrame:
+    """Only the duplicate keys (cleaned plate, parsed timestamp) of raw records.
+
+    A narrow projection of three raw columns, so counting keys never runs the other rules.
+    """
+    keys = records.select(clean_plate("placa").alias("plate"), "fecha", "hora")
+    return _timestamp_stage(keys).select(*DUPLICATE_KEYS)
+
+
 def conform_fields(records: DataFrame, keep=()) -> DataFrame:
     """Typed and validated columns for raw text fields, before duplicate marking.
 
@@ -47,19 +91,12 @@ def conform_fields(records: DataFrame, keep=()) -> DataFrame:
     parts of a date) is computed once and read by name afterwards, so generated code stays
     small and no regular expression is evaluated twice for one value.
     """
-    stage = records.select(
-        "*",
-        clean_type_text("tipo_vehiculo").alias("_vt_clean"),
-        strip("fecha").alias("_fecha"),
-        strip("hora").alias("_hora"),
-    )
+    stage = _timestamp_stage(records.select("*", clean_type_text("tipo_vehiculo").alias("_vt_clean")))
     vehicle_type, type_error = vehicle_type_from_clean(F.col("_vt_clean"), F.col("tipo_vehiculo"))
     stage = stage.select(
         *keep,
         F.col("bronze_id").cast("long").alias("bronze_id"),
-        (F.col("fecha").isNull() | F.col("hora").isNull()).alias("_ts_missing"),
-        F.split(F.when(F.col("_fecha").rlike(ISO_DATE), F.col("_fecha")), "-").alias("_dp"),
-        F.split(F.when(F.col("_hora").rlike(HMS_TIME), F.col("_hora")), ":").alias("_tp"),
+        "_ts_missing", "event_date", "event_hour", "event_ts",
         vehicle_type.alias("vehicle_type"),
         type_error.alias("_type_error"),
         clean_plate("placa").alias("plate"),
@@ -72,23 +109,6 @@ def conform_fields(records: DataFrame, keep=()) -> DataFrame:
         normalize_flag("vacacional").alias("is_vacation"),
         digits_to_int("anio").alias("year"),
     )
-    passthrough = [c for c in stage.columns if c not in ("_dp", "_tp")]
-    stage = stage.select(
-        *passthrough,
-        *[F.col("_dp")[i].cast("int").alias(n) for i, n in enumerate(("_y", "_mo", "_d"))],
-        *[F.col("_tp")[i].cast("int").alias(n) for i, n in enumerate(("_h", "_mi", "_s"))],
-    )
-    time_ok = (F.col("_h") <= 23) & (F.col("_mi") <= 59) & (F.col("_s") <= 59)
-    day = F.when(
-        F.col("_y") >= 1,
-        F.try_make_timestamp_ntz("_y", "_mo", "_d", F.lit(0), F.lit(0), F.lit(0)),
-    )
-    stage = stage.select("*", day.alias("_day"), F.when(time_ok, F.col("_h")).alias("event_hour"))
-    event_ts = F.when(
-        F.col("_day").isNotNull() & F.col("event_hour").isNotNull(),
-        F.try_make_timestamp_ntz("_y", "_mo", "_d", "_h", "_mi", "_s"),
-    )
-    stage = stage.select("*", F.to_date("_day").alias("event_date"), event_ts.alias("event_ts"))
     ts_error = F.when(F.col("_ts_missing"), F.lit(TS_EMPTY)).when(
         F.col("event_ts").isNull(), F.lit(TS_UNPARSEABLE)
     )
@@ -124,12 +144,14 @@ def duplicate_groups(records: DataFrame, keys=DUPLICATE_KEYS) -> DataFrame:
     return records.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > 1)
 
 
-def mark_duplicates(records: DataFrame, keys=DUPLICATE_KEYS, mark=DUPLICATE_MARK) -> DataFrame:
+def mark_duplicates(records: DataFrame, keys=DUPLICATE_KEYS, mark=DUPLICATE_MARK,
+                    key_rows: DataFrame | None = None) -> DataFrame:
     """Add ``duplicate_marker``: ``mark`` on every record of a repeated key, else NULL.
 
-    No record is dropped or made invalid.  Keys compare null-safely.
+    No record is dropped or made invalid.  Keys compare null-safely.  ``key_rows`` (one row
+    per record, only the key columns) may supply the keys from a cheaper plan.
     """
-    groups = duplicate_groups(records, keys).select(
+    groups = duplicate_groups(key_rows if key_rows is not None else records, keys).select(
         *[F.col(k).alias(f"_dk{i}") for i, k in enumerate(keys)], F.lit(mark).alias("duplicate_marker")
     )
     cond = [records[k].eqNullSafe(groups[f"_dk{i}"]) for i, k in enumerate(keys)]
@@ -139,7 +161,8 @@ def mark_duplicates(records: DataFrame, keys=DUPLICATE_KEYS, mark=DUPLICATE_MARK
 
 def conform(records: DataFrame, keep=()) -> DataFrame:
     """All conformed columns (validation, duplicate marks, weekday, band) plus ``keep``."""
-    return mark_duplicates(conform_fields(records, keep)).select(*keep, *CONFORMED_COLUMNS)
+    marked = mark_duplicates(conform_fields(records, keep), key_rows=duplicate_key_fields(records))
+    return marked.select(*keep, *CONFORMED_COLUMNS)
 
 
 def reject_reasons() -> "F.Column":
