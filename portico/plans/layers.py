@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from portico.operators import conform as C
 from portico.operators import gold as G
 from portico.schemas import RAW_COLUMNS
-from portico.sources.bronze import bronze_rows, row_lineage
+from portico.sources.bronze import bronze_from_records, bronze_rows, row_lineage
 
 
 def utc_now() -> datetime:
@@ -47,13 +47,14 @@ class Layers:
     def records(self) -> DataFrame:
         """Raw lines with their stable ``bronze_id`` (NULL when ids are off)."""
         if self.ids:
-            return row_lineage(self.raw)
+            return row_lineage(self.raw, keep_payload=True)
         return self.raw.select(F.lit(None).cast("long").alias("bronze_id"), *RAW_COLUMNS, *self.keep_extra)
 
     @cached_property
     def bronze(self) -> DataFrame:
         if self.ids:
-            return bronze_rows(self.raw, self.loaded_at)
+            # Same id'd lines as the conformed records, so one plan numbers copies once.
+            return bronze_from_records(self.records, self.loaded_at)
         return bronze_rows(self.raw, self.loaded_at, ids=False)
 
     @cached_property

@@ -64,6 +64,18 @@ def row_lineage(raw: DataFrame, salt_buckets: int = SALT_BUCKETS, keep_payload:
     return out.select(*cols)
 
 
+def bronze_from_records(records: DataFrame, loaded_at) -> DataFrame:
+    """Bronze rows from lines that already carry ``bronze_id`` and ``raw_record``."""
+    return records.select(
+        "bronze_id",
+        F.lit(loaded_at).cast("timestamp_ntz").alias("loaded_at"),
+        "source_file",
+        digits_to_int(strip("anio")).alias("year"),
+        parse_date_lenient("fecha").alias("event_date"),
+        "raw_record",
+    )
+
+
 def bronze_rows(raw: DataFrame, loaded_at, ids: bool = True) -> DataFrame:
     """Bronze rows for raw lines: id, load time, file, lenient year and date, JSON payload.
 
