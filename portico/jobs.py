@@ -44,9 +44,9 @@ def raw_log(spark: SparkSession, data_dir: str, positions: bool = False) -> Data
     return scan_log_table(spread_input(table))
 
 
-def layers(spark: SparkSession, data_dir: str, keep=(), ids: bool = False) -> Layers:
+def layers(spark: SparkSession, data_dir: str, keep=(), ids: bool = False, materialize: bool = False) -> Layers:
     """Lazy layers over the raw log; stable ids only when ``ids`` (they cost a shuffle)."""
-    return Layers(raw_log(spark, data_dir, positions=ids), keep=keep, ids=ids)
+    return Layers(raw_log(spark, data_dir, positions=ids), keep=keep, ids=ids, materialize=materialize)
 
 
 # --------------------------------------------------------------------------- scans and rules
@@ -118,7 +118,7 @@ def validation_summary(spark, data_dir):
 
 
 def constraint_check(spark, data_dir):
-    lay = layers(spark, data_dir, ids=True)
+    lay = layers(spark, data_dir, ids=True, materialize=True)
     return Q.constraint_check(lay.conformed, lay.bronze, lay.hourly, lay.daily)
 
 
@@ -127,7 +127,7 @@ def file_load_audit(spark, data_dir):
 
 
 def layer_reconciliation(spark, data_dir):
-    lay = layers(spark, data_dir)
+    lay = layers(spark, data_dir, materialize=True)
     return Q.layer_reconciliation(lay.silver, lay.hourly, lay.daily)
 
 
@@ -172,12 +172,12 @@ def critical_hours(spark, data_dir):
 
 
 def layer_coverage(spark, data_dir):
-    lay = layers(spark, data_dir)
+    lay = layers(spark, data_dir, materialize=True)
     return R.layer_coverage(lay.bronze, lay.silver, lay.hourly, lay.daily, lay.type_summary)
 
 
 def layer_counts(spark, data_dir):
-    lay = layers(spark, data_dir)
+    lay = layers(spark, data_dir, materialize=True)
     return R.layer_counts(lay.bronze, lay.silver, lay.hourly)
 
 

@@ -34,20 +34,27 @@ class Layers:
     ``ids`` decides whether records get their stable ``bronze_id``.  Numbering identical
     lines costs a shuffle, so reports that never show or store the id turn it off and
     carry a NULL id instead; every count, total and mark is the same either way.
+
+    ``materialize`` checkpoints the id'd records and the conformed records once to the
+    shared checkpoint folder, for jobs that read the layers along many branches: each
+    branch then starts from stored files instead of recomputing ids and rules.
     """
 
-    def __init__(self, raw: DataFrame, loaded_at: datetime | None = None, keep=(), ids: bool = True):
+    def __init__(self, raw: DataFrame, loaded_at: datetime | None = None, keep=(), ids: bool = True,
+                 materialize: bool = False):
         self.raw = raw
         self.loaded_at = loaded_at or utc_now()
         self.keep = tuple(keep)
         self.ids = ids
+        self.materialize = materialize
         self.keep_extra = [c for c in self.keep if c not in RAW_COLUMNS]
 
     @cached_property
     def records(self) -> DataFrame:
         """Raw lines with their stable ``bronze_id`` (NULL when ids are off)."""
         if self.ids:
-            return row_lineage(self.raw, keep_payload=True)
+            out = row_lineage(self.raw, keep_payload=True)
+            return out.checkpoint(eager=True) if self.materialize else out
         return self.raw.select(F.lit(None).cast("long").alias("bronze_id"), *RAW_COLUMNS, *self.keep_extra)
 
     @cached_property
@@ -60,7 +67,8 @@ class Layers:
     @cached_property
     def conformed(self) -> DataFrame:
         """Every record conformed, before refused rows are split off."""
-        return C.conform(self.records, keep=self.keep)
+        out = C.conform(self.records, keep=self.keep)
+        return out.checkpoint(eager=True) if self.materialize else out
 
     @cached_property
     def silver(self) -> DataFrame:
