@@ -35,17 +35,18 @@ def build_session(app_name: str = "portico", master: str | None = None, conf: di
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for written tables and checkpoints.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint directory).  Only when
-    neither is set, as in a local session, a fresh local folder is made and registered.
+    Read from ``spark.checkpoint.dir`` or the context's checkpoint directory.  When neither
+    is set, a local session gets a fresh temporary folder; a cluster session stops with an
+    error, since its executors could not see each other's local files.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = tempfile.mkdtemp(prefix="portico-")
-        spark.sparkContext.setCheckpointDir(d)
-        spark.conf.set("spark.checkpoint.dir", d)
-    return d
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="portico-"))
+    return context.getCheckpointDir()
 
 
 def new_warehouse(spark: SparkSession, label: str = "warehouse") -> str:
