@@ -6,6 +6,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.fs
 from pyspark.sql import DataFrame
 
 from portico.session import new_warehouse
@@ -22,6 +23,13 @@ def stage(frame: DataFrame, label: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def open_uri(uri: str) -> tuple[pa.fs.FileSystem, str]:
+    """File system and path of a URI or plain path, for tasks that write files or read ranges of them."""
+    if uri.startswith("file:/") and not uri.startswith("file://"):
+        uri = "file://" + uri[len("file:"):]
+    return pa.fs.FileSystem.from_uri(uri)
+
+
 def whole_runs(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Cut a sorted stream so that rows with equal (integer, non-null) keys stay together.
 
