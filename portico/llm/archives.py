@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portico.llm.frames import open_uri, stage
+from portico.llm.frames import open_uri, spread, stage
 from portico.session import new_warehouse
 
 ARCHIVE_MEMBER, INDEX_MEMBER = "archive/data.warc.gz", "indexes/records.idx"
@@ -143,7 +143,7 @@ def read_archives(paths: DataFrame) -> DataFrame:
     match its digest stops the job.
     """
     ranges = paths.select("path").mapInArrow(_locate, "path string, start long, lengths array<long>")
-    return ranges.repartition("path", "start").mapInArrow(_read, RECORDS)
+    return spread(ranges, "path", "start").mapInArrow(_read, RECORDS)
 
 
 def _locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -23,6 +23,15 @@ def stage(frame: DataFrame, label: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def spread(units: DataFrame, *keys: str) -> DataFrame:
+    """Deal small rows that each stand for much work over all cores.
+
+    Adaptive execution joins partitions by their bytes and would put such rows into one
+    task, unless their number is given.
+    """
+    return units.repartition(4 * units.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def open_uri(uri: str) -> tuple[pa.fs.FileSystem, str]:
     """File system and path of a URI or plain path, for tasks that write files or read ranges of them."""
     if uri.startswith("file:/") and not uri.startswith("file://"):

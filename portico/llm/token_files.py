@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from portico.llm.frames import open_uri
+from portico.llm.frames import open_uri, spread
 
 
 def token_counts(files: DataFrame, end_id: int, token_bytes: int = 2, block_tokens: int = 4 << 20) -> DataFrame:
@@ -44,7 +44,7 @@ def token_counts(files: DataFrame, end_id: int, token_bytes: int = 2, block_toke
 
     located = files.select("path").mapInArrow(sizes, "path string, size long").where("size > 0")
     blocks = located.withColumn("first", F.explode(F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(block_tokens).cast("long"))))
-    found = blocks.repartition("path", "first").mapInArrow(search, "path string, first long, ends array<long>")
+    found = spread(blocks, "path", "first").mapInArrow(search, "path string, first long, ends array<long>")
     before = Window.partitionBy("path").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
     found = found.select("path", "ends", F.coalesce(F.max(F.element_at(F.expr("if(size(ends) > 0, ends, null)"), -1)).over(before), F.lit(-1)).alias("previous"),
                          F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)).alias("documents"))
