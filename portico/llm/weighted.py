@@ -35,7 +35,7 @@ def signatures(texts: DataFrame, keys: list[str], text_col: str = "text") -> Dat
     as one text.  ``texts`` should be partitioned by some of ``keys``: words are then
     counted where they are, and no word is shuffled.
     """
-    words = texts.select(*keys, F.split(F.trim(F.coalesce(F.col(text_col), F.lit(""))), WORD_BREAK).alias("words"))
+    words = texts.select(*keys, F.split(F.btrim(F.coalesce(F.col(text_col), F.lit("")), F.lit(" \t\n\v\f\r")), WORD_BREAK).alias("words"))
     words = words.select(*keys, F.size("words").alias("total"), F.explode_outer("words").alias("word"))
     words = words.groupBy(*keys, F.xxhash64("word").alias("word")).agg(F.count(F.lit(1)).alias("count"), F.max("total").alias("total"))
     words = words.select(*keys, "word", F.pmod("word", F.lit(STATES)).alias("state"), F.ln("count").alias("weight"),
