@@ -182,11 +182,11 @@ def layer_counts(spark, data_dir):
 
 
 def validity_split(spark, data_dir):
-    return R.validity_split(layers(spark, data_dir).silver)
+    return R.validity_split(layers(spark, data_dir).unmarked)
 
 
 def error_breakdown(spark, data_dir):
-    return R.error_breakdown(layers(spark, data_dir).silver)
+    return R.error_breakdown(layers(spark, data_dir).unmarked)
 
 
 def duplicate_count(spark, data_dir):
@@ -226,15 +226,15 @@ def annual_trend(spark, data_dir):
 
 
 def permit_validity(spark, data_dir):
-    return R.permit_validity(layers(spark, data_dir).silver)
+    return R.permit_validity(layers(spark, data_dir).unmarked)
 
 
 def gate_distribution(spark, data_dir):
-    return R.gate_distribution(layers(spark, data_dir).silver)
+    return R.gate_distribution(layers(spark, data_dir).unmarked)
 
 
 def top_plates(spark, data_dir):
-    return R.top_plates(layers(spark, data_dir).silver)
+    return R.top_plates(layers(spark, data_dir).unmarked)
 
 
 def anomalies(spark, data_dir):
@@ -242,7 +242,7 @@ def anomalies(spark, data_dir):
 
 
 def off_hours_access(spark, data_dir):
-    return R.off_hours_access(layers(spark, data_dir).silver)
+    return R.off_hours_access(layers(spark, data_dir).unmarked)
 
 
 def run_success_rate(spark, data_dir):
@@ -278,7 +278,7 @@ def expansion_need(spark, data_dir):
 
 
 def validity_rate(spark, data_dir):
-    return R.validity_rate(layers(spark, data_dir).silver)
+    return R.validity_rate(layers(spark, data_dir).unmarked)
 
 
 def top_hours_status(spark, data_dir):
@@ -290,7 +290,7 @@ def top_exceeded_hours(spark, data_dir):
 
 
 def hour_band_profile(spark, data_dir):
-    return R.hour_band_profile(layers(spark, data_dir).silver)
+    return R.hour_band_profile(layers(spark, data_dir).unmarked)
 
 
 def type_overview(spark, data_dir):
@@ -359,7 +359,7 @@ def table_shape(spark, data_dir):
 # --------------------------------------------------------------------------- sketches and models
 
 def approx_distinct_plates_daily(spark, data_dir):
-    return A.approx_distinct_plates_daily(layers(spark, data_dir).silver)
+    return A.approx_distinct_plates_daily(layers(spark, data_dir).unmarked)
 
 
 def approx_critical_hours(spark, data_dir):
@@ -367,11 +367,11 @@ def approx_critical_hours(spark, data_dir):
 
 
 def approx_top_plates(spark, data_dir):
-    return A.approx_top_plates(layers(spark, data_dir).silver)
+    return A.approx_top_plates(layers(spark, data_dir).unmarked)
 
 
 def overcapacity_classifier(spark, data_dir):
-    return L.overcapacity_classifier(layers(spark, data_dir).silver)
+    return L.overcapacity_classifier(layers(spark, data_dir).unmarked)
 
 
 def hourly_demand_forecast(spark, data_dir):

@@ -159,8 +159,15 @@ def mark_duplicates(records: DataFrame, keys=DUPLICATE_KEYS, mark=DUPLICATE_MARK
     return joined.select(*records.columns, "duplicate_marker")
 
 
-def conform(records: DataFrame, keep=()) -> DataFrame:
-    """All conformed columns (validation, duplicate marks, weekday, band) plus ``keep``."""
+def conform(records: DataFrame, keep=(), marks: bool = True) -> DataFrame:
+    """All conformed columns (validation, duplicate marks, weekday, band) plus ``keep``.
+
+    Without ``marks`` the duplicate mark is NULL and the records are neither read twice nor
+    joined.
+    """
+    if not marks:
+        fields = conform_fields(records, keep).withColumn("duplicate_marker", F.lit(None).cast("string"))
+        return fields.select(*keep, *CONFORMED_COLUMNS)
     marked = mark_duplicates(conform_fields(records, keep), key_rows=duplicate_key_fields(records))
     return marked.select(*keep, *CONFORMED_COLUMNS)
 

@@ -185,7 +185,7 @@ def raw_column_profile(table: DataFrame, columns=RAW_COLUMNS, tokens=NULL_TOKENS
 
 def file_month_start(source_file) -> F.Column:
     """First day of the month a delivered file covers: the YYYYMM after its second underscore."""
-    ym = F.regexp_extract(F.split(source_file, "_").getItem(2), r"\A(\d{6})", 1)
+    ym = F.regexp_extract(F.get(F.split(source_file, "_"), F.lit(2)), r"\A(\d{6})", 1)
     return F.when(F.length(ym) == 6, F.try_make_timestamp_ntz(
         F.substring(ym, 1, 4).cast("int"), F.substring(ym, 5, 2).cast("int"), F.lit(1),
         F.lit(0), F.lit(0), F.lit(0),

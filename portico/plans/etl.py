@@ -124,7 +124,7 @@ def gold_refresh(spark: SparkSession, wh: Warehouse) -> GoldResult:
     all from stored silver."""
     silver = wh.read(spark, SILVER)
     for name in GOLD_TABLES:
-        if name != TYPE_SUMMARY and wh.exists(spark, name):
+        if wh.exists(spark, name):
             full_refresh(spark.createDataFrame([], wh.read(spark, name).schema), wh.path(name))
     n_hourly = full_refresh(G.gold_hourly(silver), wh.path(HOURLY))
     hourly = wh.read(spark, HOURLY)

@@ -2,8 +2,8 @@
 
 ``Layers`` only composes DataFrames; nothing runs until a report or a writer acts on one.
 Each report thus compiles to one plan from the raw scan, and Catalyst prunes what the
-report does not read: a gold report never computes ids, and a report that never looks at
-duplicate marks drops the marking join entirely.
+report does not read.  Marking duplicates takes a join that Catalyst cannot prune, so gold
+and the reports that never look at the marks start from ``unmarked`` silver records.
 """
 
 from __future__ import annotations
@@ -74,17 +74,24 @@ class Layers:
     def silver(self) -> DataFrame:
         return C.silver_rows(self.conformed, keep=self.keep)
 
+    @cached_property
+    def unmarked(self) -> DataFrame:
+        """The silver records with NULL duplicate marks, without the join that finds them."""
+        if self.materialize:
+            return self.silver
+        return C.silver_rows(C.conform(self.records, keep=self.keep, marks=False), keep=self.keep)
+
     @cached_property
     def quarantine(self) -> DataFrame:
         return C.quarantine_rows(self.conformed, keep=self.keep)
 
     @cached_property
     def hourly(self) -> DataFrame:
-        return G.gold_hourly(self.silver)
+        return G.gold_hourly(self.unmarked)
 
     @cached_property
     def gate_counts(self) -> DataFrame:
-        return G.daily_gate_counts(self.silver)
+        return G.daily_gate_counts(self.unmarked)
 
     @cached_property
     def daily(self) -> DataFrame:
@@ -92,7 +99,7 @@ class Layers:
 
     @cached_property
     def type_summary(self) -> DataFrame:
-        return G.gold_type_summary(self.silver)
+        return G.gold_type_summary(self.unmarked)
 
     @cached_property
     def band_patterns(self) -> DataFrame:

@@ -31,17 +31,14 @@ def with_line_position(df: DataFrame) -> DataFrame:
     )
 
 
-def spread_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan over at least ``min_partitions`` tasks (default: the cluster's parallelism).
+def spread_input(df: DataFrame) -> DataFrame:
+    """Spread a scan over ``spark.portico.inputPartitions`` tasks where the session sets it.
 
-    Parsing a log line is CPU work; a large input already arrives in many file splits and
-    is left alone, but a small file read as one split would run every rule on one core.
-    The split count is known from planning alone, so the check starts no job.
+    Useful for a small file that arrives as one split, since parsing is CPU work; a large
+    input has splits enough and needs no shuffle of its raw text.
     """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
-    return df
+    want = df.sparkSession.conf.get("spark.portico.inputPartitions", None)
+    return df.repartition(int(want)) if want else df
 
 
 def apply_null_tokens(raw: DataFrame, fields=RAW_FIELDS, tokens=NULL_TOKENS) -> DataFrame:
@@ -80,6 +77,10 @@ def read_log_csv(spark: SparkSession, path: str) -> DataFrame:
         # Keep text exactly as written: no implicit null string, no white-space trimming.
         .option("nullValue", "\u0000never\u0000")
         .option("emptyValue", "")
+        # Quoted fields may hold doubled quotes and line breaks.  A file is then one split,
+        # so exports should be delivered as many files rather than few large ones.
+        .option("escape", '"')
+        .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
@@ -95,6 +96,10 @@ def read_log_csv_stream(spark: SparkSession, path: str, max_files_per_trigger: i
         .option("header", True)
         .option("nullValue", "\u0000never\u0000")
         .option("emptyValue", "")
+        # Quoted fields may hold doubled quotes and line breaks.  A file is then one split,
+        # so exports should be delivered as many files rather than few large ones.
+        .option("escape", '"')
+        .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
     )

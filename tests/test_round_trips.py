@@ -76,3 +76,38 @@ def test_file_quality_matches_batch(spark, small_dir, scratch):
     for name in sorted(got):
         running += audit[name].lines
         assert (got[name].records, got[name].valid, got[name].cumulative_records) == (audit[name].lines, valid[name], running)
+
+
+def test_csv_fields_with_quotes_and_line_breaks(spark, scratch):
+    from portico.schemas import RAW_COLUMNS, YEAR_HEADER
+    from portico.sources.scan import read_log_csv
+
+    header = ["año" if c == "anio" else c for c in RAW_COLUMNS if c != "source_file"]
+    assert YEAR_HEADER in header
+    # Made-up line: a type with doubled quotes and a photo path with a line break.
+    values = {"tipo_vehiculo": '"Auto ""rojo"""', "foto": '"a\nb"', "placa": "ABC-123"}
+    with open(os.path.join(scratch, "accesos_t001_202401.csv"), "w", encoding="utf-8") as f:
+        f.write(",".join(header) + "\n" + ",".join(values.get(c, "1") for c in header) + "\n")
+    row = read_log_csv(spark, scratch).collect()
+    assert len(row) == 1 and row[0].tipo_vehiculo == 'Auto "rojo"' and row[0].foto == "a\nb" and row[0].placa == "ABC-123" and row[0].anio == "1"
+
+
+def test_payloads_are_one_object_and_keep_number_text(spark):
+    from portico.sources.legacy import malformed_payloads, unpack_payloads
+
+    # Made-up payloads: the first three can be read, the others are broken on purpose.
+    texts = ['{"placa": "A", "barra_acceso": 1.10, "año": 1E2}', '{"placa": "x, \\"y\\": 1}", "barra_acceso": 2.0}', "{}",
+             '{"placa": "A"} junk', '{"placa": "A"}{"placa": "B"}', '{"placa": "A"}, {"placa": "B"}', "{'placa': 'A'}", '{"placa": "A', '["a"]', "7"]
+    loads = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id long, raw_record string").selectExpr(
+        "id", "'f' source_file", "timestamp'2024-01-01' raw_loaded_at", "raw_record")
+    got = {r.bronze_id: (r.placa, r.barra_acceso, r.anio) for r in unpack_payloads(loads).collect()}
+    assert got == {0: ("A", "1.10", "1E2"), 1: ('x, "y": 1}', "2.0", None), 2: (None, None, None)}
+    assert {r.id for r in malformed_payloads(loads).collect()} == set(range(3, 10))
+
+
+def test_gold_and_plain_reports_read_the_log_once(spark, small_dir):
+    from portico import jobs
+
+    for job in (jobs.gold_hourly, jobs.gold_type_summary, jobs.validity_rate):
+        plan = job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("Relation [") == 1 and "Join" not in plan
