@@ -111,3 +111,16 @@ def test_gold_and_plain_reports_read_the_log_once(spark, small_dir):
     for job in (jobs.gold_hourly, jobs.gold_type_summary, jobs.validity_rate):
         plan = job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("Relation [") == 1 and "Join" not in plan
+
+
+def test_gold_refresh_forgets_vanished_types(spark, small_dir, scratch):
+    from portico.plans.etl import SILVER, TYPE_SUMMARY, gold_refresh
+    from portico.plans.layers import Layers
+
+    silver = Layers(jobs.raw_log(spark, small_dir), ids=False).silver
+    wh = sinks.Warehouse(os.path.join(scratch, "gold"))
+    sinks.full_refresh(silver, wh.path(SILVER))
+    before = gold_refresh(spark, wh).row_counts[TYPE_SUMMARY]
+    sinks.full_refresh(silver.filter("vehicle_type <> 'sedan'"), wh.path(SILVER))
+    assert gold_refresh(spark, wh).row_counts[TYPE_SUMMARY] < before
+    assert wh.read(spark, TYPE_SUMMARY).filter("vehicle_type = 'sedan'").isEmpty()
