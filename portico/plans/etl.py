@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from datetime import datetime
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portico.operators import conform as C
@@ -22,26 +22,47 @@ from portico.operators import reports as R
 from portico.plans.layers import utc_now
 from portico.schemas import BRONZE_COLUMNS, RUN_LOG_SCHEMA
 from portico.sources import legacy
-from portico.sources.bronze import bronze_rows
-from portico.functions.cleanse import parse_date_lenient
-from portico.sources.sinks import Warehouse, full_refresh, insert_if_absent, touched_values, upsert_table
+from portico.sources.bronze import bronze_rows, new_bronze_rows
+from portico.functions.cleanse import parse_timestamp
+from portico.sources.sinks import Warehouse, full_refresh, touched_values, upsert_table, write_counted
 
 BRONZE, SILVER, QUARANTINE = "bronze", "silver", "quarantine"
 HOURLY, DAILY, TYPE_SUMMARY, BANDS, RUN_LOG = "gold_hourly", "gold_daily", "gold_type_summary", "gold_band_patterns", "run_log"
 GOLD_TABLES = (HOURLY, DAILY, TYPE_SUMMARY, BANDS)
-# Bronze is stored partitioned by the year of its leniently read date, so an incremental
-# refresh reads only the years it recomputes.
+# Bronze is stored partitioned by the year of the entry's timestamp, so an incremental
+# refresh reads only the years it recomputes.  Records without a timestamp share the NULL
+# partition: copies of a record, which have equal timestamps, are always stored together.
 BRONZE_PARTITION = "load_year"
 
 
+def load_year() -> Column:
+    """The bronze partition of a raw line."""
+    return F.year(parse_timestamp("fecha", "hora")[2]).alias(BRONZE_PARTITION)
+
+
+def in_partitions(col: Column, values: list) -> Column:
+    """Whether ``col`` is one of ``values``, NULL matching NULL."""
+    found = col.isin(*[v for v in values if v is not None])
+    return found | col.isNull() if None in values else found
+
+
+def new_lines(spark: SparkSession, raw: DataFrame, wh: Warehouse, loaded_at: datetime | None = None) -> DataFrame:
+    """Bronze rows, with their partition, of the raw lines that bronze lacks.
+
+    Only the partitions that the lines fall in are compared; they come from one cheap pass
+    over the dates.
+    """
+    rows = bronze_rows(raw, loaded_at or utc_now(), extra=[load_year()])
+    stored = wh.read(spark, BRONZE)
+    if stored is None:
+        return rows
+    years = touched_values(raw.select(load_year()), BRONZE_PARTITION)
+    return new_bronze_rows(rows, stored.filter(in_partitions(F.col(BRONZE_PARTITION), years)))
+
+
 def bronze_ingest(spark: SparkSession, raw: DataFrame, wh: Warehouse, loaded_at: datetime | None = None) -> int:
-    """Append raw lines to bronze unless their id is already stored; returns rows appended."""
-    rows = bronze_rows(raw, loaded_at or utc_now()).withColumn(BRONZE_PARTITION, F.year("event_date"))
-    # A line's id can only be stored under the year of its own date, so only those bronze
-    # partitions are compared; the years come from one cheap pass over the dates.
-    years = touched_values(raw.select(F.year(parse_date_lenient("fecha")).alias("y")), "y")
-    return insert_if_absent(spark, rows, wh.path(BRONZE), ["bronze_id"], partition_by=[BRONZE_PARTITION],
-                            only_partitions=(BRONZE_PARTITION, years))
+    """Append the raw lines that bronze lacks; returns rows appended."""
+    return write_counted(new_lines(spark, raw, wh, loaded_at), wh.path(BRONZE), "append", [BRONZE_PARTITION])
 
 
 def read_bronze(spark: SparkSession, wh: Warehouse) -> DataFrame | None:

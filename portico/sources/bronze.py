@@ -19,12 +19,14 @@ line, never the hot group itself.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from portico.functions.cleanse import digits_to_int, parse_date_lenient
 from portico.functions.text import strip
-from portico.schemas import BRONZE_COLUMNS, RAW_FIELDS, YEAR_HEADER
+from portico.schemas import RAW_FIELDS, YEAR_HEADER
 from portico.sources.scan import LINE_POSITION
 
 SALT_BUCKETS = 64
@@ -36,25 +38,40 @@ def raw_envelope(raw: DataFrame, fields=RAW_FIELDS) -> DataFrame:
     return raw.withColumn("raw_record", F.to_json(payload, {"ignoreNullFields": "true"}))
 
 
-def row_lineage(raw: DataFrame, salt_buckets: int = SALT_BUCKETS, keep_payload: bool = False) -> DataFrame:
-    """Add a stable, unique ``bronze_id`` to every raw line (see the module docstring)."""
-    env = raw_envelope(raw)
-    fp = [
+def line_hashes() -> list:
+    """Two independent 64-bit hashes that together stand for a line of a file."""
+    return [
         F.xxhash64("source_file", "raw_record").alias("_fp1"),
         F.xxhash64(F.lit("line"), "source_file", "raw_record").alias("_fp2"),
     ]
+
+
+def row_lineage(raw: DataFrame, salt_buckets: int = SALT_BUCKETS, keep_payload: bool = False,
+                earlier: DataFrame | None = None) -> DataFrame:
+    """Add a stable, unique ``bronze_id`` to every raw line (see the module docstring).
+
+    ``earlier`` holds bronze rows stored before, for files that arrive in parts: copies of
+    a line they hold are numbered on from theirs.
+    """
+    env = raw_envelope(raw)
+    fp = line_hashes()
     position = F.col(LINE_POSITION) if LINE_POSITION in raw.columns else F.monotonically_increasing_id()
     rows = env.select("*", *fp, F.pmod(position, F.lit(salt_buckets)).alias("_salt"))
     bucket = Window.partitionBy("_fp1", "_fp2", "_salt").orderBy("_salt")
     rows = rows.withColumn("_rank", F.row_number().over(bucket))
 
     per_bucket = rows.groupBy("_fp1", "_fp2", "_salt").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("_fp1", "_fp2").orderBy("_salt").rowsBetween(
+    before = Window.partitionBy("_fp1", "_fp2").orderBy("_salt").rowsBetween(
         Window.unboundedPreceding, -1
     )
     offsets = per_bucket.select(
-        "_fp1", "_fp2", "_salt", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
+        "_fp1", "_fp2", "_salt", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     )
+    if earlier is not None:
+        stored = earlier.select(*fp).groupBy("_fp1", "_fp2").agg(F.count(F.lit(1)).alias("_stored"))
+        offsets = offsets.join(stored, ["_fp1", "_fp2"], "left").select(
+            "_fp1", "_fp2", "_salt", (F.col("_offset") + F.coalesce("_stored", F.lit(0))).alias("_offset")
+        )
     out = rows.join(offsets, ["_fp1", "_fp2", "_salt"]).withColumn(
         "bronze_id",
         F.xxhash64("source_file", "raw_record", (F.col("_offset") + F.col("_rank")).cast("long")),
@@ -76,14 +93,17 @@ def bronze_from_records(records: DataFrame, loaded_at) -> DataFrame:
     )
 
 
-def bronze_rows(raw: DataFrame, loaded_at, ids: bool = True) -> DataFrame:
+def bronze_rows(raw: DataFrame, loaded_at, ids: bool = True, earlier: DataFrame | None = None,
+                extra: Sequence[Column] = ()) -> DataFrame:
     """Bronze rows for raw lines: id, load time, file, lenient year and date, JSON payload.
 
     ``loaded_at`` is one run timestamp (a Python datetime or a Column), the same for all
     rows.  With ``ids=False`` the id is NULL, for counts and date ranges that do not need it.
+    ``earlier`` is passed on to :func:`row_lineage`; ``extra`` columns are computed from the
+    raw fields and follow the bronze columns.
     """
     if ids:
-        with_ids = row_lineage(raw, keep_payload=True)
+        with_ids = row_lineage(raw, keep_payload=True, earlier=earlier)
     else:
         with_ids = raw_envelope(raw).withColumn("bronze_id", F.lit(None).cast("long"))
     return with_ids.select(
@@ -93,27 +113,17 @@ def bronze_rows(raw: DataFrame, loaded_at, ids: bool = True) -> DataFrame:
         digits_to_int(strip("anio")).alias("year"),
         parse_date_lenient("fecha").alias("event_date"),
         "raw_record",
-    ).select(*BRONZE_COLUMNS)
-
-
-def new_bronze_rows(candidates: DataFrame, existing: DataFrame | None) -> DataFrame:
-    """Rows of ``candidates`` whose ``bronze_id`` the stored bronze does not hold yet."""
-    if existing is None:
-        return candidates
-    return candidates.join(existing.select("bronze_id"), "bronze_id", "left_anti")
+        *extra,
+    )
 
 
-def bronze_scan(bronze: DataFrame, limit: int | None = None) -> DataFrame:
-    """Id and payload of stored bronze rows; with a positive ``limit`` the first rows by id.
+def new_bronze_rows(candidates: DataFrame, existing: DataFrame) -> DataFrame:
+    """Rows of ``candidates`` that the stored bronze does not hold yet.
 
-    No limit (or 0) reads everything without sorting; a limit plans as a top-k.
+    Rows are compared by id and by a second hash of their line, so a line whose id happens
+    to equal another line's is still loaded.
     """
-    rows = bronze.select("bronze_id", "raw_record")
-    if limit:
-        rows = rows.orderBy("bronze_id").limit(limit)
-    return rows
-
-
-def scan_status(rows: DataFrame) -> str:
-    """'NO_DATA' for an empty scan, else 'READY' (checks a single row)."""
-    return "NO_DATA" if rows.isEmpty() else "READY"
+    line = line_hashes()[1]
+    return candidates.withColumn("_fp2", line).join(
+        existing.select("bronze_id", line), ["bronze_id", "_fp2"], "left_anti"
+    ).select(*candidates.columns)

@@ -88,6 +88,17 @@ def test_incremental_refresh_equals_batch(spark, small_dir, scratch):
     assert _rows(stored_daily(spark, wh)) == _rows(batch)
 
 
+def test_copies_without_a_time_mark_each_other_across_loads(spark, scratch):
+    """Two records of one plate, made up for the test, with unreadable times in different years."""
+    line = lambda day: ("f.csv", day, "99:99:99", "sedan", "ABC-123", "1", "no", "no", None, "no", "no", "no", day[:4])
+    wh = Warehouse(os.path.join(scratch, "wh"))
+    for day in ("2023-05-01", "2024-05-01"):
+        raw = spark.createDataFrame([line(day)], ", ".join(f"{c} string" for c in RAW_COLUMNS))
+        refresh_touched_years(spark, raw, wh)
+    marks = [r.duplicate_marker for r in spark.read.parquet(wh.path(etl.QUARANTINE)).collect()]
+    assert len(marks) == 2 and None not in marks
+
+
 def test_legacy_conform_report_counts(spark, small_dir):
     loads = spark.read.parquet(os.path.join(small_dir, "raw_loads.parquet"))
     rep = etl.legacy_conform_report(loads)

@@ -11,10 +11,11 @@ from portico.operators import approx as A
 from portico.operators import learn as L
 from portico.operators import quality as Q
 from portico.operators import reports as R
+from portico.operators.conform import DUPLICATE_MARK
 from portico.plans import etl
 from portico.plans.layers import Layers
-from portico.schemas import HOURLY_COLUMNS, RAW_FIELDS
-from portico.sources.scan import read_log_csv
+from portico.schemas import HOURLY_COLUMNS, RAW_COLUMNS, RAW_FIELDS
+from portico.sources.scan import apply_null_tokens, read_log_csv
 from portico.sources.sinks import DuplicateKeyError, Warehouse, upsert
 from portico.streaming import streams as S
 
@@ -79,6 +80,44 @@ def test_streams_resume_and_match_batch(spark, scratch):
     assert alerts == [(7, "moto", "accesos_t001_202403.csv"), (7, "sedan", "accesos_t001_202404.csv")]
 
 
+def test_file_in_parts_equals_whole_file(spark, scratch):
+    """A file with repeated lines arrives over two triggers; a trigger is then replayed."""
+    schema = ", ".join(f"{c} string" for c in RAW_COLUMNS)
+    parts = [[("a.csv", *row) for row in LINES_A], [("a.csv", *row) for row in LINES_A[:2] + LINES_B]]
+    landing, ck = os.path.join(scratch, "landing"), os.path.join(scratch, "ck")
+    wh = Warehouse(os.path.join(scratch, "wh"))
+    whole = apply_null_tokens(spark.createDataFrame(parts[0] + parts[1], schema))
+    expected = _rows(Layers(whole, ids=True).bronze.drop("loaded_at"))
+    for part in parts:
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(landing)
+        for job, name in ((S.incremental_ingest, "bronze"), (S.stream_quality_monitor, "quality")):
+            job(spark, S.read_landing(spark, landing), wh, os.path.join(ck, name))
+    assert _rows(S.stored_bronze(spark, wh).drop("loaded_at")) == expected
+    # Without its commit, the last trigger runs again on restart.
+    for name in ("bronze", "quality"):
+        for commit in ("1", ".1.crc"):
+            os.remove(os.path.join(ck, name, "commits", commit))
+    S.incremental_ingest(spark, S.read_landing(spark, landing), wh, os.path.join(ck, "bronze"))
+    S.stream_quality_monitor(spark, S.read_landing(spark, landing), wh, os.path.join(ck, "quality"))
+    assert _rows(S.stored_bronze(spark, wh).drop("loaded_at")) == expected
+    report = S.file_quality_report(spark, wh).collect()
+    assert [(r.source_file, r.records, r.cumulative_records) for r in report] == [("a.csv", 8, 8)]
+
+
+def test_late_copy_marks_stored_silver(spark, scratch):
+    landing, ck = os.path.join(scratch, "landing"), os.path.join(scratch, "ck")
+    wh = Warehouse(os.path.join(scratch, "wh"))
+    _write_csv(landing, "accesos_t001_202403.csv", LINES_A[1:3])
+    etl.bronze_ingest(spark, read_log_csv(spark, landing), wh)
+    etl.silver_load(spark, wh)
+    S.duplicate_marking_stream(spark, S.read_landing(spark, landing, fmt="csv"), wh, ck)
+    marks = lambda: {r.plate: r.duplicate_marker for r in wh.read(spark, etl.SILVER).collect()}
+    assert marks() == {"ABC-123": None, "XYZ-987": None}
+    _write_csv(landing, "accesos_t001_202404.csv", LINES_B)
+    S.duplicate_marking_stream(spark, S.read_landing(spark, landing, fmt="csv"), wh, ck)
+    assert marks() == {"ABC-123": DUPLICATE_MARK, "XYZ-987": None}
+
+
 def test_upsert_replaces_and_inserts(spark):
     schema = "k string, v long, updated_at timestamp_ntz"
     target = spark.createDataFrame([("a", 5, None), ("b", 1, None), (None, 7, None)], schema)
