@@ -30,7 +30,7 @@ def signatures(texts: DataFrame, keys: list[str], text_col: str = "text") -> Dat
     under ln(REACH / n), so each word is tried only at the positions it can win: those
     come first in its row of the table.
 
-    Returns ``keys`` and ``signature`` (an array of longs).  A text without words, or null,
+    Returns ``keys`` and ``signature`` (an array of ints, a hash of each sample).  A text without words, or null,
     has an empty word as its only one, so all such texts agree.  Rows with equal keys count
     as one text.  ``texts`` should be partitioned by some of ``keys``: words are then
     counted where they are, and no word is shuffled.
@@ -45,7 +45,7 @@ def signatures(texts: DataFrame, keys: list[str], text_col: str = "text") -> Dat
     tried = tried.withColumn("rank", F.expr("base[i] - r[i] * floor(weight / r[i] + b[i])")).where("rank <= reach")
     # The word's rank in the high bits, some of its hash in the low ones.
     sample = F.expr(f"shiftleft(cast(rank * {float(1 << 36)}D as bigint), 20) | shiftrightunsigned(word, 44)")
-    samples = tried.groupBy(*keys, F.expr("position[i]").alias("position")).agg(F.min(sample).alias("sample"))
+    samples = tried.groupBy(*keys, F.expr("position[i]").alias("position")).agg(F.hash(F.min(sample)).alias("sample"))
     samples = samples.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("position", "sample"))).alias("samples"))
     every = F.sequence(F.lit(0), F.lit(POSITIONS - 1))
     return samples.select(*keys, F.transform(every, lambda p: F.coalesce(F.col("samples")[p], F.lit(0))).alias("signature"))
@@ -69,7 +69,7 @@ def _states(spark: SparkSession) -> DataFrame:
 
 def fingerprint(signature: Column) -> Column:
     """A signature as text, four hex digits for each sample."""
-    return F.array_join(F.transform(signature, lambda x: F.lower(F.lpad(F.hex(x.bitwiseXOR(F.shiftrightunsigned(x, 24)).bitwiseAND(F.lit(0xFFFF))), 4, "0"))), "")
+    return F.array_join(F.transform(signature, lambda x: F.lower(F.lpad(F.hex(x.bitwiseAND(F.lit(0xFFFF))), 4, "0"))), "")
 
 
 def likeness(left: Column, right: Column) -> Column:
