@@ -8,6 +8,7 @@ quarantine and gold are rebuilt from bronze.
 
 from __future__ import annotations
 
+import json
 import time
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -174,7 +175,9 @@ def etl_daily_run(spark: SparkSession, raw: DataFrame, wh: Warehouse, run_id: st
     """Run every stage in order, log one row per stage, stop at the first failure.
 
     Later stages after a failure are SKIPPED; empty input skips transform and later.
-    The run-log rows are appended to the warehouse's run_log table and returned.
+    The run-log rows are appended to the warehouse's run_log table, which the reports over
+    task runs can read, and returned.  The last stage logs the layers' row counts and the
+    validity rate in ``details``.
     """
     run_ts = utc_now()
     log = []
@@ -184,20 +187,20 @@ def etl_daily_run(spark: SparkSession, raw: DataFrame, wh: Warehouse, run_id: st
         start = utc_now()
         t0 = time.monotonic()
         if state["failed"] or state["no_data"]:
-            log.append((run_id, name, run_ts, "SKIPPED", start, start, Decimal("0.00"), None, None, None, None))
+            log.append((time.time_ns(), run_id, name, run_ts, "SKIPPED", start, start, Decimal("0.00"), None, None, None, None, None))
             return None
         try:
-            status, counts = fn()
+            status, counts, *details = fn()
             err = None
         except Exception as exc:
-            status, counts, err = "FAILED", (None, None, None), f"{type(exc).__name__}: {exc}"
+            status, counts, details, err = "FAILED", (None, None, None), [], f"{type(exc).__name__}: {exc}"
         if status == "FAILED":
             state["failed"] = True
         if status == "SKIPPED":
             state["no_data"] = True
         end = utc_now()
         dur = Decimal(f"{time.monotonic() - t0:.2f}")
-        log.append((run_id, name, run_ts, status, start, end, dur, err, *counts))
+        log.append((time.time_ns(), run_id, name, run_ts, status, start, end, dur, err, *counts, details[0] if details else None))
         return status
 
     def extract():
@@ -227,13 +230,15 @@ def etl_daily_run(spark: SparkSession, raw: DataFrame, wh: Warehouse, run_id: st
         ).collect()}
         rate = R.validity_rate(wh.read(spark, SILVER)).first()
         processed = counts.get("plata", 0)
-        return "SUCCESS", (processed, int(rate["valid"] or 0), processed - int(rate["valid"] or 0))
+        details = json.dumps({"layer_counts": counts, "validity_rate": rate.asDict()}, default=str)
+        return "SUCCESS", (processed, int(rate["valid"] or 0), processed - int(rate["valid"] or 0)), details
 
     for name, fn in zip(STAGES, (extract, transform, load_gold, validate)):
         stage(name, fn)
     rows = spark.createDataFrame(log, RUN_LOG_SCHEMA)
     rows.write.mode("append").parquet(wh.path(RUN_LOG))
     return rows.select(
-        "stage", "status", "started_at", "ended_at", "duration_seconds", "error_message",
-        "records_processed", "records_inserted", "records_failed",
+        F.col("task_id").alias("stage"), "status", F.col("task_start_time").alias("started_at"),
+        F.col("task_end_time").alias("ended_at"), F.col("task_duration_seconds").alias("duration_seconds"),
+        "error_message", "records_processed", "records_inserted", "records_failed",
     )

@@ -58,18 +58,21 @@ BAND_COLUMNS = (
     "is_holiday", "is_vacation", "year",
 )
 
+# The execution log, as the reports over task runs read it.
 RUN_LOG_SCHEMA = T.StructType([
-    T.StructField("pipeline_id", T.StringType()),
-    T.StructField("stage", T.StringType()),
-    T.StructField("run_ts", T.TimestampNTZType()),
+    T.StructField("id", T.LongType()),
+    T.StructField("dag_id", T.StringType()),
+    T.StructField("task_id", T.StringType()),
+    T.StructField("execution_date", T.TimestampNTZType()),
     T.StructField("status", T.StringType()),
-    T.StructField("started_at", T.TimestampNTZType()),
-    T.StructField("ended_at", T.TimestampNTZType()),
-    T.StructField("duration_seconds", T.DecimalType(10, 2)),
+    T.StructField("task_start_time", T.TimestampNTZType()),
+    T.StructField("task_end_time", T.TimestampNTZType()),
+    T.StructField("task_duration_seconds", T.DecimalType(10, 2)),
     T.StructField("error_message", T.StringType()),
     T.StructField("records_processed", T.LongType()),
     T.StructField("records_inserted", T.LongType()),
     T.StructField("records_failed", T.LongType()),
+    T.StructField("details", T.StringType()),
 ])
 
 

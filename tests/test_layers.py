@@ -1,10 +1,12 @@
 """Layer invariants, stable ids, reruns, the daily run and incremental refreshes."""
 
+import json
 import os
 
 from pyspark.sql import functions as F
 
 from portico import jobs
+from portico.operators.runs import run_success_rate
 from portico.plans import etl
 from portico.plans.incremental import refresh_touched_years, stored_daily
 from portico.plans.layers import Layers
@@ -69,6 +71,20 @@ def test_daily_run_logs_every_stage(spark, small_dir, scratch):
     assert spark.read.parquet(wh.path(etl.BRONZE)).count() == n
 
 
+def test_clash_free_run_validates_and_feeds_the_run_report(spark, scratch):
+    """Three entries of one morning, made up for the test, the last with an invalid plate."""
+    lines = [("f.csv", "2024-03-04", f"07:0{i}:00", "sedan", plate, "1", "no", "no", None, "no", "no", "no", "2024")
+             for i, plate in enumerate(("ABC-123", "XYZ-987", "A1"))]
+    wh = Warehouse(os.path.join(scratch, "wh"))
+    raw = spark.createDataFrame(lines, ", ".join(f"{c} string" for c in RAW_COLUMNS))
+    assert {r.status for r in etl.etl_daily_run(spark, raw, wh).collect()} == {"SUCCESS"}
+    log = wh.read(spark, etl.RUN_LOG)
+    details = json.loads(log.filter(F.col("task_id") == "validate_data").first().details)
+    assert sorted(details["layer_counts"].values()) == [1, 3, 3] and details["validity_rate"]["valid"] == 2
+    report = {r.task_id: r.success_pct for r in run_success_rate(log).collect()}
+    assert len(report) == 4 and report["extract_to_bronze"] == 100
+
+
 def test_empty_input_skips_later_stages(spark, scratch):
     wh = Warehouse(os.path.join(scratch, "wh"))
     empty = spark.createDataFrame([], ", ".join(f"{c} string" for c in RAW_COLUMNS))
