@@ -13,20 +13,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portico.operators import approx as A
+from portico.operators import deliveries as D
 from portico.operators import learn as L
 from portico.operators import quality as Q
 from portico.operators import reports as R
 from portico.operators import runs as RUNS
+from portico.operators import traffic as V
 from portico.operators.conform import conform
 from portico.operators.gold import catalog_enrich as enrich_with_catalog
 from portico.operators.gold import seed_catalog
 from portico.plans import etl
 from portico.plans.layers import Layers, utc_now
-from portico.schemas import HOURLY_TABLE_SCHEMA, HOURLY_TABLE_SPEC, RAW_COLUMNS, RAW_SCHEMA, SILVER_COLUMNS
+from portico.plans.migration import migrate_history
+from portico.plans.views import GRADED_HOURS_PER_DAY, publish_views
+from portico.schemas import (
+    HOURLY_TABLE_SCHEMA, HOURLY_TABLE_SPEC, RAW_COLUMNS, RAW_SCHEMA, RUN_LOG_SCHEMA, SILVER_COLUMNS,
+)
 from portico.session import new_warehouse
 from portico.sources import legacy, sinks
 from portico.sources.sinks import Warehouse, create_table_if_absent
-from portico.sources.scan import read_table, scan_log_table, spread_input, with_line_position
+from portico.sources.scan import read_log_csv, read_table, scan_log_table, spread_input, with_line_position
 
 
 # --------------------------------------------------------------------------- inputs
@@ -305,6 +311,37 @@ def daily_listing(spark, data_dir):
     return R.daily_listing(layers(spark, data_dir).daily)
 
 
+def gate_hour_balance(spark, data_dir):
+    return V.gate_hour_balance(layers(spark, data_dir).unmarked)
+
+
+def net_daily_entries(spark, data_dir):
+    return V.net_daily_entries(layers(spark, data_dir).unmarked)
+
+
+def calendar_consensus(spark, data_dir):
+    return V.calendar_consensus(layers(spark, data_dir).unmarked)
+
+
+def monthly_plate_retention(spark, data_dir):
+    return V.monthly_plate_retention(layers(spark, data_dir).unmarked)
+
+
+def late_arrival_lag(spark, data_dir):
+    return D.late_arrival_lag(raw_log(spark, data_dir))
+
+
+def resend_overlap(spark, data_dir):
+    return D.resend_overlap(raw_log(spark, data_dir), read_table(spark, data_dir, "file_deliveries"))
+
+
+def reporting_views(spark, data_dir):
+    """Publish the reporting views and count each day's over-capacity hours by grade from them."""
+    lay = layers(spark, data_dir)
+    publish_views(lay.hourly, lay.daily)
+    return spark.sql(GRADED_HOURS_PER_DAY)
+
+
 # --------------------------------------------------------------------------- stored layers
 
 def _fresh_warehouse(spark: SparkSession, label: str) -> Warehouse:
@@ -340,6 +377,32 @@ def etl_daily_run(spark, data_dir):
     return etl.etl_daily_run(spark, raw_log(spark, data_dir, positions=True), wh)
 
 
+def csv_daily_run(spark, folder):
+    """The whole daily run over a folder of delivered CSV files; returns the silver table it stored."""
+    wh = _fresh_warehouse(spark, "daily-csv")
+    etl.etl_daily_run(spark, read_log_csv(spark, folder), wh)
+    return spark.read.parquet(wh.path(etl.SILVER)).select(*SILVER_COLUMNS)
+
+
+def execution_log(spark, data_dir):
+    """Append a daily run's stages to the stored log of earlier runs; returns the whole log."""
+    wh = _fresh_warehouse(spark, "runs")
+    earlier = read_table(spark, data_dir, "task_runs")
+    earlier = earlier.select(*[(F.col(f.name) if f.name in earlier.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in RUN_LOG_SCHEMA])
+    earlier.write.parquet(wh.path(etl.RUN_LOG))
+    etl.etl_daily_run(spark, raw_log(spark, data_dir, positions=True), wh)
+    return spark.read.parquet(wh.path(etl.RUN_LOG)).select(
+        "id", "dag_id", "task_id", "execution_date", "task_start_time", "task_end_time", "task_duration_seconds", "status",
+        "error_message", "records_processed", "records_inserted", "records_failed", "created_at",
+    )
+
+
+def legacy_migration(spark, data_dir):
+    """One hourly table over the delivered log and the legacy history that it lacks."""
+    wh = _fresh_warehouse(spark, "migration")
+    return migrate_history(read_table(spark, data_dir, "raw_loads"), layers(spark, data_dir).unmarked, wh)
+
+
 def catalog_seed(spark, data_dir):
     """Seed the stored catalogue with the standard codes; returns the catalogue afterwards."""
     wh = _fresh_warehouse(spark, "catalog")

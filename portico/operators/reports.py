@@ -527,15 +527,22 @@ def gate_distribution(silver: DataFrame) -> DataFrame:
 def top_plates(silver: DataFrame, n: int = 10) -> DataFrame:
     """Plates with the most valid entries, their active days, first/last entry and type.
 
-    One aggregate per plate over all rows: counts and dates over valid rows, and the type
-    of the plate's earliest row, valid or not.
+    Counts and dates cover valid rows; the type is that of the plate's earliest row, valid
+    or not.  Rows are first combined per plate, type and day, which needs no sort, so only
+    a plate's days are left for the aggregate that does.
     """
     valid = F.col("is_valid")
-    agg = silver.groupBy("plate").agg(
-        F.count_if(valid).cast("long").alias("total_accesses"),
-        F.count_distinct(F.when(valid, F.to_date("event_ts"))).alias("unique_days"),
-        F.min(F.when(valid, F.col("event_ts"))).alias("first_access"),
-        F.max(F.when(valid, F.col("event_ts"))).alias("last_access"),
+    days = silver.groupBy("plate", "vehicle_type", F.to_date("event_ts").alias("_day")).agg(
+        F.count_if(valid).alias("_n"),
+        F.min(F.when(valid, F.col("event_ts"))).alias("_from"),
+        F.max(F.when(valid, F.col("event_ts"))).alias("_to"),
+        F.min("event_ts").alias("event_ts"),
+    )
+    agg = days.groupBy("plate").agg(
+        F.sum("_n").cast("long").alias("total_accesses"),
+        F.count_distinct(F.when(F.col("_n") > 0, F.col("_day"))).alias("unique_days"),
+        F.min("_from").alias("first_access"),
+        F.max("_to").alias("last_access"),
         F.min(F.struct("event_ts", "vehicle_type")).alias("_first"),
     )
     return (

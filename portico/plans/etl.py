@@ -181,13 +181,14 @@ def etl_daily_run(spark: SparkSession, raw: DataFrame, wh: Warehouse, run_id: st
     """
     run_ts = utc_now()
     log = []
+    first_id = time.time_ns()
     state = {"failed": False, "no_data": False}
 
     def stage(name, fn):
         start = utc_now()
         t0 = time.monotonic()
         if state["failed"] or state["no_data"]:
-            log.append((time.time_ns(), run_id, name, run_ts, "SKIPPED", start, start, Decimal("0.00"), None, None, None, None, None))
+            log.append((first_id + len(log), run_id, name, run_ts, "SKIPPED", start, start, Decimal("0.00"), None, None, None, None, None, start))
             return None
         try:
             status, counts, *details = fn()
@@ -200,7 +201,7 @@ def etl_daily_run(spark: SparkSession, raw: DataFrame, wh: Warehouse, run_id: st
             state["no_data"] = True
         end = utc_now()
         dur = Decimal(f"{time.monotonic() - t0:.2f}")
-        log.append((time.time_ns(), run_id, name, run_ts, status, start, end, dur, err, *counts, details[0] if details else None))
+        log.append((first_id + len(log), run_id, name, run_ts, status, start, end, dur, err, *counts, details[0] if details else None, end))
         return status
 
     def extract():

@@ -73,6 +73,7 @@ RUN_LOG_SCHEMA = T.StructType([
     T.StructField("records_inserted", T.LongType()),
     T.StructField("records_failed", T.LongType()),
     T.StructField("details", T.StringType()),
+    T.StructField("created_at", T.TimestampNTZType()),
 ])
 
 

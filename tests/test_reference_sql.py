@@ -13,7 +13,7 @@ import pytest
 from portico import jobs
 from portico.operators.sql import names, reference_sql
 
-TABLES = ("gate_log", "raw_loads", "task_runs", "vehicle_types")
+TABLES = ("gate_log", "raw_loads", "task_runs", "vehicle_types", "file_deliveries")
 
 
 def _norm(v):
