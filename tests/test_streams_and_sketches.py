@@ -2,6 +2,7 @@
 
 import csv
 import os
+from datetime import timedelta
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -158,16 +159,26 @@ def test_sketches_within_bounds(spark, small_dir):
             assert ranks and min(abs(i - q * len(totals)) for i in ranks + [ranks[-1] + 1]) <= 0.01 * len(totals) + 1
 
 
-def test_models_score_held_out_dates(spark, small_dir):
-    lay = jobs.layers(spark, small_dir)
-    scored = L.overcapacity_classifier(lay.silver)
-    assert scored.count() > 0
-    q = L.classifier_quality(scored)
-    assert q["accuracy"] >= q["baseline"] - 0.02
-    forecast = L.hourly_demand_forecast(lay.hourly)
-    assert forecast.filter(F.col("forecast_accesses") < 0).count() == 0
-    err = L.forecast_error(forecast)
-    assert err["rmse"] <= 1.5 * err["baseline"] + 0.5
+def test_classifier_ranks_held_out_entries(spark):
+    """Made-up entries of 100 days; mornings are mostly over capacity, evenings rarely."""
+    entries = spark.range(12_000).selectExpr(
+        "date_add(date'2024-01-01', cast(id % 100 as int)) event_date", "cast(7 + (id div 100) % 12 as int) event_hour", "'sedan' vehicle_type",
+        "pmod(xxhash64(id), 100) < if((id div 100) % 12 < 2, 70, 4) over_capacity", "false is_holiday", "false is_vacation", "true is_valid")
+    quality = L.classifier_quality(L.overcapacity_classifier(entries))
+    assert quality["auc"] > 0.7 and 0.05 < quality["predicted_rate"] < 0.4
+
+
+def test_forecast_beats_the_mean_and_covers_coming_days(spark):
+    """Made-up counts of 200 days: busy mornings, quiet weekends, no row for empty hours."""
+    hourly = spark.range(200 * 24).selectExpr(
+        "date_add(date'2024-01-01', cast(id div 24 as int)) event_date", "cast(id % 24 as int) event_hour", "'sedan' vehicle_type", "2024 year",
+        "false is_holiday", "false is_vacation").selectExpr("*", "if(event_hour between 7 and 9, 20, 2) + pmod(hash(event_date, event_hour), 3) total_accesses")
+    hourly = hourly.filter("dayofweek(event_date) between 2 and 6 and event_hour > 5")
+    forecast = L.hourly_demand_forecast(hourly).cache()
+    error = L.forecast_error(forecast)
+    assert error["rmse"] < 0.5 * error["baseline"] and forecast.filter("forecast_accesses < 0").count() == 0
+    coming = forecast.filter("observed_accesses is null")
+    assert coming.count() == 7 * 24 and coming.agg(F.min("event_date")).first()[0] == hourly.agg(F.max("event_date")).first()[0] + timedelta(days=1)
 
 
 def test_golden_day(spark):
