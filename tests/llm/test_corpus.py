@@ -1,6 +1,7 @@
 """Corpus operators against plain Python, on rows made up for the tests."""
 
 import os
+import textwrap
 import zipfile
 
 import numpy as np
@@ -94,6 +95,20 @@ def test_licences_are_found_and_confirmed(make):
     assert got == {(1000 + i, 1): family for i, family in enumerate(TEMPLATES)}
 
 
+def test_wrapped_licence_headers_are_found(make):
+    """Public notices, wrapped and set as comments, in files made up for the test."""
+    notices = {family: max(t, key=len) for family, t in TEMPLATES.items()}
+    rows = []
+    for i, (family, notice) in enumerate(notices.items()):
+        for j, (width, mark) in enumerate([(75, " * "), (40, "# "), (60, "")]):
+            header = "\n".join(mark + line for line in textwrap.wrap(notice, width))
+            rows.append((10 * i + j, f"{mark}Copyright 2020 the authors\n{mark.rstrip()}\n{header}\n{mark.rstrip()}\nimport os\nprint(os.name)"))
+    rows.append((900, "Released under the MIT License.\nReleased under the MIT License.\nLicensed under CC BY 4.0."))
+    plain = [(1000 + i, f"The report number {i} describes the river\nand its {i % 7} bridges.") for i in range(200)]
+    got = sorted((r.doc_id, r.paragraph, r.family) for r in scan_licences(make(rows + plain, "doc_id long, text string")).collect())
+    assert got == [(10 * i + j, 2, family) for i, family in enumerate(notices) for j in range(3)] + [(900, 0, "MIT"), (900, 1, "MIT"), (900, 2, "CC-BY")]
+
+
 def test_mixing_moves_shares_towards_small_sources(make):
     rows = [(i, "word " * 50, "big" if i % 10 else "small", None, "x") for i in range(4000)]
     mixed = mix(make(rows, "doc_id long, text string, source string, lang string, tokens string"), power=0.5, keep=0.4)
