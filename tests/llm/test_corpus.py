@@ -105,10 +105,26 @@ def test_wrapped_licence_headers_are_found(make):
             rows.append((10 * i + j, f"{mark}Copyright 2020 the authors\n{mark.rstrip()}\n{header}\n{mark.rstrip()}\nimport os\nprint(os.name)"))
     rows.append((900, "Released under the MIT License.\nReleased under the MIT License.\nLicensed under CC BY 4.0."))
     plain = [(1000 + i, f"The report number {i} describes the river\nand its {i % 7} bridges.") for i in range(200)]
-    got = sorted((r.doc_id, r.paragraph, r.family) for r in scan_licences(make(rows + plain, "doc_id long, text string")).collect())
+    found = scan_licences(make(rows + plain, "doc_id long, text string")).collect()
+    got = sorted((r.doc_id, r.paragraph, r.family) for r in found)
+    assert all(r.similarity == 1 for r in found)
     assert got == [(10 * i + j, 2, family) for i, family in enumerate(notices) for j in range(3)] + [(900, 0, "MIT"), (900, 1, "MIT"), (900, 2, "CC-BY")]
 
 
+def test_related_licences_are_told_apart(make):
+    """Statements made up for the test; each shares most word pairs with a relative's."""
+    gnu = "This work is licensed under the GNU {} License, version {}."
+    stated = {
+        gnu.format("General Public", 3): "GPL-3.0", gnu.format("General Public", 2): "GPL-2.0", gnu.format("Affero General Public", 3): "AGPL-3.0",
+        gnu.format("Lesser General Public", 3): "LGPL-3.0", gnu.format("Lesser General Public", "2.1"): "LGPL-2.1", gnu.format("General Public", 1): None,
+        "Licensed under CC BY-NC-SA 4.0.": "CC-BY-NC-SA", "Licensed under CC BY-NC 4.0.": "CC-BY-NC", "Licensed under CC BY-ND 4.0.": "CC-BY-ND", "Licensed under CC0 1.0.": "CC0-1.0",
+        "This project is licensed under the terms of the ISC license.": "ISC", "SPDX-License-Identifier: GPL-2.0-only": "GPL-2.0", "SPDX-License-Identifier: GPL-3.0-or-later": "GPL-3.0",
+    }
+    plain = [(1000 + i, f"The report number {i} describes the river and its {i % 7} bridges.") for i in range(200)]
+    got = {r.text: r.family for r in scan_licences(make(list(enumerate(stated)) + plain, "doc_id long, text string")).collect()}
+    assert got == {text: family for text, family in stated.items() if family}
+
+
 def test_mixing_moves_shares_towards_small_sources(make):
     rows = [(i, "word " * 50, "big" if i % 10 else "small", None, "x") for i in range(4000)]
     mixed = mix(make(rows, "doc_id long, text string, source string, lang string, tokens string"), power=0.5, keep=0.4)
