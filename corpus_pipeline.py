@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from portico.llm.frames import stage
 from portico.llm.lines import without_repeated_lines
-from portico.llm.mixing import mix
+from portico.llm.mixing import mix, sample
 from portico.llm.packing import packed_pieces
 from portico.llm.quality import KEEP_FROM, quality_model
 from portico.llm.simhash import near_texts
@@ -31,7 +31,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A sample in which sources, languages and topics have their target shares."""
-    return mix(docs).where("sampled").select("row.*")
+    return sample(mix(docs))
 
 
 def packed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

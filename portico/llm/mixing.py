@@ -72,26 +72,14 @@ def _off_target(cells: DataFrame, margin: str, total: float) -> float:
     return sums.where("share > 0").agg(F.max(F.abs(F.col("held") * shares / F.col("share") - 1))).first()[0] or 0.0
 
 
-def _scale(raked: DataFrame, keep: float) -> float:
-    """The factor on the rates at which the sample holds the share ``keep`` of the tokens."""
-    scale = 0.0
-    while True:
-        whole = F.col("rate") * scale >= 1
-        left = raked.agg((keep * F.sum("tokens") - F.sum(F.when(whole, F.col("tokens")).otherwise(0))).alias("tokens"),
-                         F.sum(F.when(whole, 0.0).otherwise(F.col("weight"))).alias("weight")).first()
-        larger = left.tokens / left.weight if left.weight else scale
-        if larger <= scale * (1 + 1e-9):
-            return scale
-        scale = larger
-
-
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", power: float = 0.9, keep: float = 0.75, seed: int = 5) -> DataFrame:
-    """Give each document the probability that brings the sample to its target mixture.
+    """Give each document the number of copies that brings the sample to its target mixture.
 
-    A cell's probability follows its raked weight over its tokens, scaled so that the
-    sample is expected to hold the share ``keep`` of all tokens.  Cells that would need
-    more than they have are kept whole.  Returns ``row`` (the input's columns), ``topic``,
-    ``tokens``, ``probability`` and ``sampled``.  The draw is a hash of the id, so it does
+    A cell's rate follows its raked weight over its tokens, scaled so that the sample is
+    expected to hold the share ``keep`` of all tokens.  Cells that need more tokens than
+    they have repeat their documents: a rate of 2.3 gives two copies, and a third with
+    probability 0.3.  Returns ``row`` (the input's columns), ``topic``, ``tokens``,
+    ``probability`` (of any copy), ``sampled`` and ``copies``.  The draw is a hash of the id, so it does
     not change when a task is repeated, and equal ids share it.  Null sources and languages
     are values like any other.
     """
@@ -100,15 +88,21 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", power:
         "row", F.coalesce("row.source", F.lit("")).alias("source"), F.coalesce("row.lang", F.lit("")).alias("lang"),
         text_topic(text).alias("topic"), estimated_tokens(text).alias("tokens"))
     cells = stage(rows.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")), "cells")
-    raked = rake(cells, tempered_targets(cells, power)).withColumn("rate", F.col("weight") / F.col("tokens"))
-    scale = _scale(raked, keep)
-    rates = stage(raked.select(*MARGINS, F.least(F.col("rate") * scale, F.lit(1.0)).alias("probability")), "rates")
+    raked = rake(cells, tempered_targets(cells, power))
+    total = cells.agg(F.sum("tokens")).first()[0] or 0
+    rates = stage(raked.select(*MARGINS, (F.col("weight") * (keep * total) / F.col("tokens")).alias("rate")), "rates")
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(f"row.{id_col}")), 11) / float(1 << 53)
     mixed = rows.join(rates, list(MARGINS), "left")
-    return mixed.select("row", "topic", "tokens", "probability", (draw < F.col("probability")).alias("sampled"))
+    copies = (F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("int")).cast("int")
+    return mixed.select("row", "topic", "tokens", F.least("rate", F.lit(1.0)).alias("probability"), (copies > 0).alias("sampled"), copies.alias("copies"))
+
+
+def sample(mixed: DataFrame) -> DataFrame:
+    """The sampled rows of ``mix``, each as often as it has copies."""
+    return mixed.where("sampled").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sampling probability and draw of every document."""
+    """Sampling probability and number of copies of every document."""
     mixed = mix(spark.read.parquet(f"{data_dir}/documents.parquet"))
-    return mixed.select("row.doc_id", "row.source", "row.lang", "topic", "tokens", "probability", "sampled")
+    return mixed.select("row.doc_id", "row.source", "row.lang", "topic", "tokens", "probability", "sampled", "copies")

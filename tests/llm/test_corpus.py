@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from portico.llm.archives import read_archives, stored_members, write_archives
 from portico.llm.licenses import TEMPLATES, scan_licences
 from portico.llm.lines import without_repeated_lines
-from portico.llm.mixing import mix
+from portico.llm.mixing import mix, sample
 from portico.llm.packing import first_fit_decreasing, pack, token_pieces
 from portico.llm.quality import fit_quality
 from portico.llm.token_files import token_counts
@@ -133,6 +133,15 @@ def test_mixing_moves_shares_towards_small_sources(make):
     assert abs(share - 0.25) < 0.04 and abs(kept[0] - 0.4) < 0.04 and kept[1] == 4000
 
 
+def test_mixing_meets_targets_of_skewed_sources(make):
+    rows = [(i, "word " * 50, f"small{i % 3}" if i < 900 else "hot") for i in range(30_000)]
+    docs = make(rows, "doc_id long, text string, source string").withColumn("lang", F.lit("en"))
+    held = {r.source: r["count"] for r in sample(mix(docs, power=0.5)).groupBy("source").count().collect()}
+    wanted = {s: n ** 0.5 for s, n in {"hot": 29_100, "small0": 300, "small1": 300, "small2": 300}.items()}
+    assert abs(sum(held.values()) / 30_000 - 0.75) < 0.02
+    assert all(abs(held[s] / sum(held.values()) * sum(wanted.values()) / n - 1) < 0.05 for s, n in wanted.items())
+
+
 def test_quality_separates_held_out_texts(make):
     rng = np.random.default_rng(4)
     words = [f"{a}{b}ing" for a in ("walk", "read", "sing", "talk", "build") for b in ("", "er", "s", "al")]
