@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from portico.llm.frames import stage
+
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 POSITIONS = 64
 STATES = 8192
 LEVELS = 24
-REACH = 10.0  # a position is left without a sample with probability exp(-REACH)
+REACH = 10.0  # of independent draws, a share of exp(-REACH) leaves a position without a sample at first
 
 
 def document_signatures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -28,14 +32,54 @@ def signatures(texts: DataFrame, keys: list[str], text_col: str = "text") -> Dat
 
     A rank is at least ln(c) - r - ln(count), and the lowest of n words almost surely lies
     under ln(REACH / n), so each word is tried only at the positions it can win: those
-    come first in its row of the table.
+    come first in its row of the table.  Words that share a row do not draw independently,
+    so long texts of many words leave positions open; there, all words are tried.
 
     Returns ``keys`` and ``signature`` (an array of ints, a hash of each sample).  A text without words, or null,
     has an empty word as its only one, so all such texts agree.  Rows with equal keys count
     as one text.  ``texts`` should be partitioned by some of ``keys``: words are then
     counted where they are, and no word is shuffled.
     """
-    words = texts.select(*keys, F.split(F.btrim(F.coalesce(F.col(text_col), F.lit("")), F.lit(" \t\n\v\f\r")), WORD_BREAK).alias("words"))
+    samples = stage(_likely_samples(texts, keys, text_col), "likely-samples")
+    every = F.sequence(F.lit(0), F.lit(POSITIONS - 1))
+    # A bit for each position that is still open.
+    bits = F.aggregate(F.array_except(every, F.map_keys("samples")), F.lit(0).cast("long"), lambda held, p: held.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), p)))
+    lacking = samples.where(F.size("samples") < POSITIONS).select(*(F.col(k).alias(f"{k}_") for k in keys), bits.alias("open"))
+    same = reduce(Column.__and__, (F.col(k).eqNullSafe(F.col(f"{k}_")) for k in keys))
+    more = _open_samples(texts.join(lacking, same).select(*keys, text_col, "open"), keys, text_col)
+    more = more.select(*(F.col(k).alias(f"{k}_") for k in keys), F.col("samples").alias("more"))
+    return samples.join(more, same, "left").select(*keys, F.transform(every, lambda p: F.coalesce(F.col("samples")[p], F.col("more")[p])).alias("signature"))
+
+
+# The word's rank in the high bits, some of its hash in the low ones.
+SAMPLE = f"shiftleft(cast(rank * {float(1 << 36)}D as bigint), 20) | low"
+
+
+def _by_position(tried: DataFrame, keys: list[str]) -> DataFrame:
+    """The lowest sample of each position, as a map for each text."""
+    samples = tried.groupBy(*keys, F.expr("position[i]").alias("position")).agg(F.hash(F.min(F.expr(SAMPLE))).alias("sample"))
+    return samples.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("position", "sample"))).alias("samples"))
+
+
+def _open_samples(texts: DataFrame, keys: list[str], text_col: str) -> DataFrame:
+    """Samples of the positions in ``open``, from all words of each text."""
+    words = texts.select(*keys, "open", F.explode(_words(text_col)).alias("word"))
+    words = words.groupBy(*keys, F.xxhash64("word").alias("word")).agg(F.count(F.lit(1)).alias("count"), F.max("open").alias("open"))
+    # Words of one row and count have equal ranks, so the lowest hash stands for them.
+    words = words.groupBy(*keys, F.pmod("word", F.lit(STATES)).alias("state"), F.ln("count").alias("weight")).agg(
+        F.min(F.shiftrightunsigned("word", 44)).alias("low"), F.max("open").alias("open"))
+    drawn = words.join(F.broadcast(_states(texts.sparkSession)), "state")  # STATES rows, whatever the corpus
+    tried = drawn.withColumn("i", F.explode(F.expr(f"filter(sequence(0, {POSITIONS - 1}), i -> getbit(open, position[i]) = 1)")))
+    return _by_position(tried.withColumn("rank", F.expr("base[i] - r[i] * floor(weight / r[i] + b[i])")), keys)
+
+
+def _words(text_col: str) -> Column:
+    return F.split(F.btrim(F.coalesce(F.col(text_col), F.lit("")), F.lit(" \t\n\v\f\r")), WORD_BREAK)
+
+
+def _likely_samples(texts: DataFrame, keys: list[str], text_col: str) -> DataFrame:
+    """Samples of the positions at which some word's rank is within reach."""
+    words = texts.select(*keys, _words(text_col).alias("words"))
     words = words.select(*keys, F.size("words").alias("total"), F.explode_outer("words").alias("word"))
     words = words.groupBy(*keys, F.xxhash64("word").alias("word")).agg(F.count(F.lit(1)).alias("count"), F.max("total").alias("total"))
     words = words.select(*keys, "word", F.pmod("word", F.lit(STATES)).alias("state"), F.ln("count").alias("weight"),
@@ -43,12 +87,7 @@ def signatures(texts: DataFrame, keys: list[str], text_col: str = "text") -> Dat
     drawn = words.join(F.broadcast(_states(texts.sparkSession)), "state")  # STATES rows, whatever the corpus
     tried = drawn.where("within[level] > 0").withColumn("i", F.explode(F.expr("sequence(0, within[level] - 1)")))
     tried = tried.withColumn("rank", F.expr("base[i] - r[i] * floor(weight / r[i] + b[i])")).where("rank <= reach")
-    # The word's rank in the high bits, some of its hash in the low ones.
-    sample = F.expr(f"shiftleft(cast(rank * {float(1 << 36)}D as bigint), 20) | shiftrightunsigned(word, 44)")
-    samples = tried.groupBy(*keys, F.expr("position[i]").alias("position")).agg(F.hash(F.min(sample)).alias("sample"))
-    samples = samples.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("position", "sample"))).alias("samples"))
-    every = F.sequence(F.lit(0), F.lit(POSITIONS - 1))
-    return samples.select(*keys, F.transform(every, lambda p: F.coalesce(F.col("samples")[p], F.lit(0))).alias("signature"))
+    return _by_position(tried.withColumn("low", F.shiftrightunsigned("word", 44)), keys)
 
 
 def _states(spark: SparkSession) -> DataFrame:

@@ -63,6 +63,16 @@ def test_empty_tables_give_empty_results(make):
     assert near_texts(make([], "doc_id long, text string")).count() == 0
 
 
+def test_long_texts_have_a_sample_at_every_position(make):
+    """Lists of 300,000 different ids, made up for the test; the third shares half of its ids with the first."""
+    ids = lambda name, n: [f"{name}{i}" for i in range(n)]
+    texts = [ids("a", 300_000), ids("b", 300_000), ids("a", 150_000) + ids("c", 150_000)]
+    signed = document_signatures(make([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")).orderBy("doc_id").collect()
+    first, second, third = (r.signature for r in signed)
+    agree = lambda x, y: sum(a == b for a, b in zip(x, y)) / 64
+    assert None not in first + second + third and agree(first, second) < 0.1 and 0.1 < agree(first, third) < 0.6
+
+
 def test_signatures_estimate_weighted_jaccard(make):
     rng = np.random.default_rng(1)
     rows = []
