@@ -83,11 +83,12 @@ def classifier_quality(scored: DataFrame) -> dict:
     return {"auc": BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(labelled), **rates.asDict()}
 
 
-def demand_features(hourly: DataFrame, coming_days: int = 7, history_days: int = 1095) -> DataFrame:
+def demand_features(hourly: DataFrame, coming_days: int = 7) -> DataFrame:
     """Entries of every type, date and hour, those without any included, and what was known before.
 
-    Covers at most ``history_days`` up to the last date that is not in the future, and the
-    ``coming_days`` after it, whose entries are NULL.  Past means end ``coming_days`` before
+    Covers every month that holds entries, up to the last date that is not in the future, so
+    a stray early date adds no more than its month, and the ``coming_days`` after that date,
+    whose entries are NULL.  Past means end ``coming_days`` before
     a day, so they are known for every day to forecast.  Coming days count as normal days.
     """
     past = hourly.filter(F.col("event_date") <= F.current_date())
@@ -95,9 +96,10 @@ def demand_features(hourly: DataFrame, coming_days: int = 7, history_days: int =
     flags = past.groupBy("event_date").agg(*[
         (F.avg(F.col(c).cast("double")) > 0.5).cast("double").alias(n) for c, n in (("is_holiday", "holiday"), ("is_vacation", "vacation"))
     ])
-    first, last = past.agg(F.min("event_date"), F.max("event_date")).first()
+    first, last, months = past.agg(F.min("event_date"), F.max("event_date"), F.collect_set(F.trunc("event_date", "month"))).first()
     first, last = F.lit(first).cast("date"), F.lit(last).cast("date")
-    days = F.sequence(F.greatest(first, F.date_sub(last, history_days)), F.date_add(last, coming_days))
+    held = F.flatten(F.transform(F.array(*map(F.lit, months)).cast("array<date>"), lambda m: F.sequence(m, F.last_day(m))))
+    days = F.concat(F.filter(held, lambda d: d.between(first, last)), F.sequence(F.date_add(last, 1), F.date_add(last, coming_days)))
     grid = past.select("vehicle_type").distinct().select("vehicle_type", F.explode(days).alias("event_date"))
     grid = grid.select("*", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("event_hour"))
     rows = grid.join(counts, ["event_date", "event_hour", "vehicle_type"], "left").join(flags, "event_date", "left")

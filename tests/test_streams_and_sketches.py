@@ -181,6 +181,14 @@ def test_forecast_beats_the_mean_and_covers_coming_days(spark):
     assert coming.count() == 7 * 24 and coming.agg(F.min("event_date")).first()[0] == hourly.agg(F.max("event_date")).first()[0] + timedelta(days=1)
 
 
+def test_demand_covers_all_history_without_empty_months(spark):
+    """Made-up entries, one a day for five years, and a stray one of 1900."""
+    hourly = spark.range(1826).selectExpr("date_add(date'2019-01-01', cast(id as int)) event_date").union(spark.sql("select date'1900-03-30'"))
+    hourly = hourly.selectExpr("*", "8 event_hour", "'sedan' vehicle_type", "false is_holiday", "false is_vacation", "1 total_accesses")
+    days = L.demand_features(hourly).groupBy("event_date").agg(F.sum("label").alias("entries"))
+    assert days.agg(F.sum("entries"), F.count("*")).first()[:] == (1827, 2 + 1826 + 7)
+
+
 def test_golden_day(spark):
     """Six sedan entries on one Monday, one with an invalid plate (made up for the test)."""
     times = [("07:10:00", "no"), ("07:20:00", "sí"), ("08:05:00", "no"), ("08:06:00", "no"), ("13:00:00", "no")]
