@@ -72,11 +72,13 @@ def _off_target(cells: DataFrame, margin: str, total: float) -> float:
     return sums.where("share > 0").agg(F.max(F.abs(F.col("held") * shares / F.col("share") - 1))).first()[0] or 0.0
 
 
-def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", power: float = 0.9, keep: float = 0.75, seed: int = 5) -> DataFrame:
+def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", power: float = 0.9, keep: float = 0.75, seed: int = 5,
+        targets: dict[str, DataFrame] | None = None) -> DataFrame:
     """Give each document the number of copies that brings the sample to its target mixture.
 
     A cell's rate follows its raked weight over its tokens, scaled so that the sample is
-    expected to hold the share ``keep`` of all tokens.  Cells that need more tokens than
+    expected to hold the share ``keep`` of all tokens.  ``targets`` are those of ``rake``; without
+    them, the corpus's own shares are tempered by ``power``.  Cells that need more tokens than
     they have repeat their documents: a rate of 2.3 gives two copies, and a third with
     probability 0.3.  Returns ``row`` (the input's columns), ``topic``, ``tokens``,
     ``probability`` (of any copy), ``sampled`` and ``copies``.  The draw is a hash of the id, so it does
@@ -88,7 +90,7 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", power:
         "row", F.coalesce("row.source", F.lit("")).alias("source"), F.coalesce("row.lang", F.lit("")).alias("lang"),
         text_topic(text).alias("topic"), estimated_tokens(text).alias("tokens"))
     cells = stage(rows.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")), "cells")
-    raked = rake(cells, tempered_targets(cells, power))
+    raked = rake(cells, tempered_targets(cells, power) if targets is None else targets)
     total = cells.agg(F.sum("tokens")).first()[0] or 0
     rates = stage(raked.select(*MARGINS, (F.col("weight") * (keep * total) / F.col("tokens")).alias("rate")), "rates")
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(f"row.{id_col}")), 11) / float(1 << 53)

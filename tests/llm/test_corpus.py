@@ -142,6 +142,13 @@ def test_mixing_meets_targets_of_skewed_sources(make):
     assert all(abs(held[s] / sum(held.values()) * sum(wanted.values()) / n - 1) < 0.05 for s, n in wanted.items())
 
 
+def test_mixing_to_chosen_weights(make):
+    docs = make([(i, "word " * 50, "a" if i % 10 else "b", "en") for i in range(8000)], "doc_id long, text string, source string, lang string")
+    targets = {"source": make([("a", 3.0), ("b", 1.0)], "source string, share double")}
+    share = sample(mix(docs, targets=targets)).agg(F.avg((F.col("source") == "b").cast("int"))).first()[0]
+    assert abs(share - 0.25) < 0.02
+
+
 def test_quality_separates_held_out_texts(make):
     rng = np.random.default_rng(4)
     words = [f"{a}{b}ing" for a in ("walk", "read", "sing", "talk", "build") for b in ("", "er", "s", "al")]
