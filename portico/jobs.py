@@ -32,27 +32,20 @@ from portico.schemas import (
 from portico.session import new_warehouse
 from portico.sources import legacy, sinks
 from portico.sources.sinks import Warehouse, create_table_if_absent
-from portico.sources.scan import read_log_csv, read_table, scan_log_table, spread_input, with_line_position
+from portico.sources.scan import read_log_csv, read_table, scan_log_table, spread_input
 
 
 # --------------------------------------------------------------------------- inputs
 
-def raw_log(spark: SparkSession, data_dir: str, positions: bool = False) -> DataFrame:
-    """The raw log lines as text with null-like tokens read as NULL (explicit schema).
-
-    With ``positions`` each line also carries its fixed position in the file, which
-    stable ids need once the scan has been spread over more tasks.
-    """
+def raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw log lines as text with null-like tokens read as NULL (explicit schema)."""
     path = f"{data_dir.rstrip('/')}/gate_log.parquet"
-    table = spark.read.schema(RAW_SCHEMA).parquet(path)
-    if positions:
-        table = with_line_position(table)
-    return scan_log_table(spread_input(table))
+    return scan_log_table(spread_input(spark.read.schema(RAW_SCHEMA).parquet(path)))
 
 
 def layers(spark: SparkSession, data_dir: str, keep=(), ids: bool = False, materialize: bool = False) -> Layers:
     """Lazy layers over the raw log; stable ids only when ``ids`` (they cost a shuffle)."""
-    return Layers(raw_log(spark, data_dir, positions=ids), keep=keep, ids=ids, materialize=materialize)
+    return Layers(raw_log(spark, data_dir), keep=keep, ids=ids, materialize=materialize)
 
 
 # --------------------------------------------------------------------------- scans and rules
@@ -351,14 +344,14 @@ def _fresh_warehouse(spark: SparkSession, label: str) -> Warehouse:
 def bronze_ingest(spark, data_dir):
     """Append every raw line to a fresh bronze table; returns the stored bronze rows."""
     wh = _fresh_warehouse(spark, "bronze")
-    etl.bronze_ingest(spark, raw_log(spark, data_dir, positions=True), wh)
+    etl.bronze_ingest(spark, raw_log(spark, data_dir), wh)
     return etl.read_bronze(spark, wh)
 
 
 def silver_load(spark, data_dir):
     """Store bronze, then rebuild silver (partitioned by event year) and quarantine from it."""
     wh = _fresh_warehouse(spark, "silver")
-    etl.bronze_ingest(spark, raw_log(spark, data_dir, positions=True), wh)
+    etl.bronze_ingest(spark, raw_log(spark, data_dir), wh)
     etl.silver_load(spark, wh)
     return spark.read.parquet(wh.path(etl.SILVER)).select(*SILVER_COLUMNS)
 
@@ -366,7 +359,7 @@ def silver_load(spark, data_dir):
 def gold_refresh(spark, data_dir):
     """Load bronze and silver, then empty and rebuild gold; returns each table's row count."""
     wh = _fresh_warehouse(spark, "gold")
-    etl.bronze_ingest(spark, raw_log(spark, data_dir, positions=True), wh)
+    etl.bronze_ingest(spark, raw_log(spark, data_dir), wh)
     etl.silver_load(spark, wh)
     return etl.gold_refresh_counts(spark, etl.gold_refresh(spark, wh))
 
@@ -374,7 +367,7 @@ def gold_refresh(spark, data_dir):
 def etl_daily_run(spark, data_dir):
     """The whole daily run into empty layers; returns its run-log rows."""
     wh = _fresh_warehouse(spark, "daily")
-    return etl.etl_daily_run(spark, raw_log(spark, data_dir, positions=True), wh)
+    return etl.etl_daily_run(spark, raw_log(spark, data_dir), wh)
 
 
 def csv_daily_run(spark, folder):
@@ -390,7 +383,7 @@ def execution_log(spark, data_dir):
     earlier = read_table(spark, data_dir, "task_runs")
     earlier = earlier.select(*[(F.col(f.name) if f.name in earlier.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in RUN_LOG_SCHEMA])
     earlier.write.parquet(wh.path(etl.RUN_LOG))
-    etl.etl_daily_run(spark, raw_log(spark, data_dir, positions=True), wh)
+    etl.etl_daily_run(spark, raw_log(spark, data_dir), wh)
     return spark.read.parquet(wh.path(etl.RUN_LOG)).select(
         "id", "dag_id", "task_id", "execution_date", "task_start_time", "task_end_time", "task_duration_seconds", "status",
         "error_message", "records_processed", "records_inserted", "records_failed", "created_at",
@@ -444,6 +437,6 @@ def hourly_demand_forecast(spark, data_dir):
 def bronze_load_check(spark, data_dir):
     """Load bronze once and check its row count against the raw line count."""
     wh = _fresh_warehouse(spark, "check")
-    etl.bronze_ingest(spark, raw_log(spark, data_dir, positions=True), wh)
+    etl.bronze_ingest(spark, raw_log(spark, data_dir), wh)
     expected = read_table(spark, data_dir, "gate_log").agg(F.count(F.lit(1))).scalar()
     return R.bronze_load_check(etl.read_bronze(spark, wh), expected)

@@ -91,9 +91,12 @@ def gold_daily(hourly: DataFrame, gate_counts: DataFrame) -> DataFrame:
     ).select(*DAILY_COLUMNS)
 
 
-def gold_type_summary(silver: DataFrame) -> DataFrame:
-    """Profile of every vehicle type over all silver rows, valid or not (NULL type included)."""
-    agg = silver.groupBy("vehicle_type").agg(
+def type_summary_parts(silver: DataFrame) -> DataFrame:
+    """Counts of every vehicle type per event year, from which the summary of all years is merged.
+
+    A date lies in one year only, so distinct days of different years add up exactly.
+    """
+    return silver.groupBy("event_year", "vehicle_type").agg(
         F.count(F.lit(1)).alias("total_accesses"),
         _count_true("is_valid").alias("valid_accesses"),
         F.count_if(~F.col("is_valid")).cast("long").alias("invalid_accesses"),
@@ -106,7 +109,25 @@ def gold_type_summary(silver: DataFrame) -> DataFrame:
         _count_true("is_vacation").alias("vacation_accesses"),
         _count_true("over_capacity").alias("over_capacity_events"),
     )
-    return agg.withColumn("valid_pct", pct("valid_accesses", "total_accesses")).select(*TYPE_SUMMARY_COLUMNS)
+
+
+def merge_type_summary(parts: DataFrame) -> DataFrame:
+    """The summary per vehicle type from its parts per year."""
+    added = [c for c in parts.columns if c not in ("event_year", "vehicle_type", "first_access", "last_access")]
+    merged = parts.groupBy("vehicle_type").agg(
+        F.min("first_access").alias("first_access"), F.max("last_access").alias("last_access"), *[F.sum(c).cast("long").alias(c) for c in added]
+    )
+    return merged.withColumn("valid_pct", pct("valid_accesses", "total_accesses")).select(*TYPE_SUMMARY_COLUMNS)
+
+
+def gold_type_summary(silver: DataFrame) -> DataFrame:
+    """Profile of every vehicle type over all silver rows, valid or not (NULL type included)."""
+    return merge_type_summary(type_summary_parts(silver))
+
+
+def hour_totals(hourly: DataFrame) -> DataFrame:
+    """How many hourly rows of each event year have each total: an exact histogram that can be merged."""
+    return hourly.groupBy(F.year("event_date").alias("event_year"), "total_accesses").agg(F.count(F.lit(1)).alias("hours"))
 
 
 def gold_band_patterns(hourly: DataFrame) -> DataFrame:

@@ -64,14 +64,16 @@ def daily_consolidated(daily: DataFrame) -> DataFrame:
     ).orderBy(F.col("event_date").desc(), F.col("vehicle_type").asc_nulls_first(), "year")
 
 
-def occupancy_thresholds(hourly: DataFrame) -> DataFrame:
+def occupancy_thresholds(totals: DataFrame) -> DataFrame:
     """One row, ``p``: exact continuous p50 and p75 of hourly totals over all hourly rows.
 
-    ``percentile`` keeps a value -> count map, so its state grows with the number of
-    distinct totals, not with the rows.
+    ``totals`` holds ``total_accesses`` and, where rows were counted before, their number
+    ``hours``.  ``percentile`` keeps a value -> count map, so its state grows with the
+    number of distinct totals, not with the rows.
     """
-    return hourly.agg(
-        F.percentile(F.col("total_accesses"), F.array(F.lit(0.5), F.lit(0.75))).alias("p")
+    often = F.col("hours") if "hours" in totals.columns else F.lit(1)
+    return totals.agg(
+        F.percentile(F.col("total_accesses"), F.array(F.lit(0.5), F.lit(0.75)), often).alias("p")
     )
 
 
@@ -88,9 +90,12 @@ def grade_hours(hourly: DataFrame, p50, p75) -> DataFrame:
     )
 
 
-def critical_hours(hourly: DataFrame) -> DataFrame:
-    """Every over-capacity hour graded against exact percentiles of all hourly totals."""
-    p = occupancy_thresholds(hourly).scalar()
+def critical_hours(hourly: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+    """Every over-capacity hour graded against exact percentiles of all hourly totals.
+
+    A stored histogram of the totals (``hour_totals``) spares reading all hours for them.
+    """
+    p = occupancy_thresholds(hourly if totals is None else totals).scalar()
     return grade_hours(hourly, p[0], p[1]).orderBy(
         F.col("event_date").desc(), F.col("event_hour").asc(), "vehicle_type"
     )

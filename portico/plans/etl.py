@@ -10,30 +10,39 @@ from __future__ import annotations
 
 import json
 import time
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
 from datetime import datetime
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from portico.operators import conform as C
 from portico.operators import gold as G
 from portico.operators import reports as R
 from portico.plans.layers import utc_now
-from portico.schemas import BRONZE_COLUMNS, RUN_LOG_SCHEMA
+from portico.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, RUN_LOG_SCHEMA
 from portico.sources import legacy
 from portico.sources.bronze import bronze_rows, new_bronze_rows
 from portico.functions.cleanse import parse_timestamp
-from portico.sources.sinks import Warehouse, full_refresh, touched_values, upsert_table, write_counted
+from portico.sources.sinks import (
+    Warehouse, full_refresh, replace_partitions, side_by_side, staged, touched_values, upsert_table, write_counted,
+)
 
-BRONZE, SILVER, QUARANTINE = "bronze", "silver", "quarantine"
+BRONZE, SILVER, QUARANTINE, SILVER_LOADS = "bronze", "silver", "quarantine", "silver_loads"
 HOURLY, DAILY, TYPE_SUMMARY, BANDS, RUN_LOG = "gold_hourly", "gold_daily", "gold_type_summary", "gold_band_patterns", "run_log"
+# Parts per event year, from which figures over all years are merged.
+TYPE_PARTS, HOUR_TOTALS = "gold_type_parts", "gold_hour_totals"
 GOLD_TABLES = (HOURLY, DAILY, TYPE_SUMMARY, BANDS)
 # Bronze is stored partitioned by the year of the entry's timestamp, so an incremental
 # refresh reads only the years it recomputes.  Records without a timestamp share the NULL
 # partition: copies of a record, which have equal timestamps, are always stored together.
 BRONZE_PARTITION = "load_year"
+BRONZE_FILES = T.StructType([*BRONZE_SCHEMA, T.StructField(BRONZE_PARTITION, T.IntegerType())])
+EVENT_YEAR = "event_year"
 
 
 def load_year() -> Column:
@@ -47,18 +56,27 @@ def in_partitions(col: Column, values: list) -> Column:
     return found | col.isNull() if None in values else found
 
 
-def new_lines(spark: SparkSession, raw: DataFrame, wh: Warehouse, loaded_at: datetime | None = None) -> DataFrame:
+def touched_years(raw: DataFrame) -> list:
+    """Bronze partitions that raw lines fall in, from one cheap pass over their dates."""
+    return touched_values(raw.select(load_year()), BRONZE_PARTITION)
+
+
+def new_lines(spark: SparkSession, raw: DataFrame, wh: Warehouse, loaded_at: datetime | None = None, years: list | None = None) -> DataFrame:
     """Bronze rows, with their partition, of the raw lines that bronze lacks.
 
-    Only the partitions that the lines fall in are compared; they come from one cheap pass
-    over the dates.
+    Only the partitions that the lines fall in (``years``, looked up if not given) are compared.
     """
     rows = bronze_rows(raw, loaded_at or utc_now(), extra=[load_year()])
-    stored = wh.read(spark, BRONZE)
-    if stored is None:
+    if not wh.exists(spark, BRONZE):
         return rows
-    years = touched_values(raw.select(load_year()), BRONZE_PARTITION)
-    return new_bronze_rows(rows, stored.filter(in_partitions(F.col(BRONZE_PARTITION), years)))
+    years = touched_years(raw) if years is None else years
+    return new_bronze_rows(rows, stored_lines(spark, wh, years))
+
+
+def stored_lines(spark: SparkSession, wh: Warehouse, years: list | None = None) -> DataFrame:
+    """Stored bronze with its partition column, of the given partitions or all."""
+    stored = spark.read.schema(BRONZE_FILES).parquet(wh.path(BRONZE))
+    return stored if years is None else stored.filter(in_partitions(F.col(BRONZE_PARTITION), years))
 
 
 def bronze_ingest(spark: SparkSession, raw: DataFrame, wh: Warehouse, loaded_at: datetime | None = None) -> int:
@@ -85,23 +103,72 @@ class SilverResult:
     failed: int = 0
 
 
-def silver_load(spark: SparkSession, wh: Warehouse) -> SilverResult:
-    """Rebuild silver (partitioned by event year) and quarantine from all of bronze.
+def silver_load(spark: SparkSession, wh: Warehouse, years: list | None = None) -> SilverResult:
+    """Build silver (partitioned by event year) and quarantine (by bronze year) from stored bronze.
 
-    The conformed frame is checkpointed once to the shared folder so both writes read it
-    instead of conforming bronze twice.  Empty bronze reports NO_DATA.
+    Given ``years``, only those partitions of bronze are read and only theirs replaced.
+    Counts cover what was built.  Empty bronze reports NO_DATA.
     """
-    bronze = read_bronze(spark, wh)
-    if bronze is None or bronze.isEmpty():
+    started = utc_now()
+    if not wh.exists(spark, BRONZE) or stored_lines(spark, wh).isEmpty():
         return SilverResult("NO_DATA")
-    conformed = C.with_reject_reasons(conform_bronze(bronze)).checkpoint(eager=True)
-    inserted = full_refresh(
-        C.silver_rows(conformed), wh.path(SILVER), partition_by=["event_year"]
-    )
-    failed = full_refresh(C.quarantine_rows(conformed), wh.path(QUARANTINE))
+    with conformed_lines(stored_lines(spark, wh, years)) as fields:
+        side_by_side(spark, silver_writes(fields, wh, years))
+    note_conformed(spark, wh, started)
+    inserted, failed = (_stored_count(spark, wh, name, column, years) for name, column in ((SILVER, EVENT_YEAR), (QUARANTINE, BRONZE_PARTITION)))
     return SilverResult("SUCCESS", inserted + failed, inserted, failed)
 
 
+def conformed_lines(bronze: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Conformed records of stored bronze lines, staged once, without duplicate marks."""
+    keep = (BRONZE_PARTITION,)
+    return staged(C.conform_fields(legacy.unpack_payloads(bronze, id_col="bronze_id", keep=keep), keep=keep), "conformed")
+
+
+def silver_writes(fields: DataFrame, wh: Warehouse, years: list | None) -> dict[str, Callable[[], object]]:
+    """Writes of silver and quarantine from staged records, each marking its duplicates.
+
+    Copies have equal timestamps, hence one bronze year, so marks need no other years.  A
+    stored record's event year equals its bronze year.
+    """
+    def write(name: str, column: str, rows: Callable[[DataFrame], DataFrame]) -> None:
+        marked = rows(C.mark_duplicates(fields, key_rows=fields.select(*C.DUPLICATE_KEYS)))
+        if years is None:
+            full_refresh(marked, wh.path(name), [column])
+        else:
+            replace_partitions(marked, wh.path(name), [column])
+
+    return {SILVER: lambda: write(SILVER, EVENT_YEAR, C.silver_rows),
+            QUARANTINE: lambda: write(QUARANTINE, BRONZE_PARTITION, lambda rows: C.quarantine_rows(rows, keep=(BRONZE_PARTITION,)))}
+
+
+def _stored_count(spark: SparkSession, wh: Warehouse, name: str, column: str, years: list | None) -> int:
+    stored = wh.read(spark, name)
+    if stored is None:
+        return 0
+    return (stored if years is None else stored.filter(in_partitions(F.col(column), years))).count()
+
+
+LOADS = "loaded_until timestamp_ntz"
+
+
+def note_conformed(spark: SparkSession, wh: Warehouse, until: datetime) -> None:
+    """Note that silver covers all lines loaded into bronze until then."""
+    spark.range(1).select(F.lit(until).cast("timestamp_ntz").alias("loaded_until")).write.mode("append").parquet(wh.path(SILVER_LOADS))
+
+
+def pending_years(spark: SparkSession, wh: Warehouse) -> list | None:
+    """Bronze years with lines that silver lacks; None while silver has never been built.
+
+    They come from the loads since the last one that silver covers, so a run that stopped
+    between the two layers is caught up by the next.
+    """
+    if not wh.exists(spark, SILVER_LOADS):
+        return None
+    until = spark.read.schema(LOADS).parquet(wh.path(SILVER_LOADS)).agg(F.max("loaded_until")).first()[0]
+    return touched_values(stored_lines(spark, wh).filter(F.col("loaded_at") > F.lit(until).cast("timestamp_ntz")), BRONZE_PARTITION)
+
+
 @dataclass
 class ConformReport:
     status: str
@@ -210,7 +277,7 @@ def etl_daily_run(spark: SparkSession, raw: DataFrame, wh: Warehouse, run_id: st
         return "SUCCESS", (offered, appended, 0)
 
     def transform():
-        res = silver_load(spark, wh)
+        res = silver_load(spark, wh, pending_years(spark, wh))
         if res.status == "NO_DATA":
             return "SKIPPED", (0, 0, 0)
         return "SUCCESS", (res.processed, res.inserted, res.failed)

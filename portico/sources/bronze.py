@@ -7,29 +7,23 @@ occurrence numbers identical lines of one file 1..c.  Copies are indistinguishab
 assignment of 1..c among them yields the same set of ids; the id therefore never depends
 on partitioning, rerun or other files loaded alongside.
 
-Numbering copies needs every copy of a line in one place, and a single group of copies may
-hold a large share of the table.  To keep that group off one task, rows are spread over
-``salt_buckets`` buckets by the line's fixed position in its file (``LINE_POSITION``, or,
-for inputs without one, the scan order, which is fixed for a given set of file splits as
-long as no shuffle precedes this step); each bucket numbers its own
-copies, and a small aggregate of per-bucket counts (at most ``salt_buckets`` rows per
-distinct line) gives every bucket its offset.  Only that narrow aggregate is shuffled by
-line, never the hot group itself.
+Equal lines are therefore counted, combined before the shuffle, and written out again as
+often as they occur.  A line holding a third of the table crosses the network as one row
+per task, and its copies are dealt over many tasks in parts of ``COPIES_AT_ONCE``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portico.functions.cleanse import digits_to_int, parse_date_lenient
 from portico.functions.text import strip
 from portico.schemas import RAW_FIELDS, YEAR_HEADER
-from portico.sources.scan import LINE_POSITION
 
-SALT_BUCKETS = 64
+COPIES_AT_ONCE = 1 << 16
 
 
 def raw_envelope(raw: DataFrame, fields=RAW_FIELDS) -> DataFrame:
@@ -46,39 +40,26 @@ def line_hashes() -> list:
     ]
 
 
-def row_lineage(raw: DataFrame, salt_buckets: int = SALT_BUCKETS, keep_payload: bool = False,
-                earlier: DataFrame | None = None) -> DataFrame:
+def row_lineage(raw: DataFrame, keep_payload: bool = False, earlier: DataFrame | None = None,
+                copies_at_once: int = COPIES_AT_ONCE) -> DataFrame:
     """Add a stable, unique ``bronze_id`` to every raw line (see the module docstring).
 
-    ``earlier`` holds bronze rows stored before, for files that arrive in parts: copies of
-    a line they hold are numbered on from theirs.
+    ``raw`` holds the raw columns only.  ``earlier`` holds bronze rows stored before, for
+    files that arrive in parts: copies of a line they hold are numbered on from theirs.
     """
-    env = raw_envelope(raw)
-    fp = line_hashes()
-    position = F.col(LINE_POSITION) if LINE_POSITION in raw.columns else F.monotonically_increasing_id()
-    rows = env.select("*", *fp, F.pmod(position, F.lit(salt_buckets)).alias("_salt"))
-    bucket = Window.partitionBy("_fp1", "_fp2", "_salt").orderBy("_salt")
-    rows = rows.withColumn("_rank", F.row_number().over(bucket))
-
-    per_bucket = rows.groupBy("_fp1", "_fp2", "_salt").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("_fp1", "_fp2").orderBy("_salt").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = per_bucket.select(
-        "_fp1", "_fp2", "_salt", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
-    )
+    lines = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n")).withColumn("_before", F.lit(0).cast("long"))
     if earlier is not None:
-        stored = earlier.select(*fp).groupBy("_fp1", "_fp2").agg(F.count(F.lit(1)).alias("_stored"))
-        offsets = offsets.join(stored, ["_fp1", "_fp2"], "left").select(
-            "_fp1", "_fp2", "_salt", (F.col("_offset") + F.coalesce("_stored", F.lit(0))).alias("_offset")
-        )
-    out = rows.join(offsets, ["_fp1", "_fp2", "_salt"]).withColumn(
-        "bronze_id",
-        F.xxhash64("source_file", "raw_record", (F.col("_offset") + F.col("_rank")).cast("long")),
-    )
-    cols = ["bronze_id"] + [c for c in raw.columns if c != LINE_POSITION]
-    cols += ["raw_record"] if keep_payload else []
-    return out.select(*cols)
+        hashes = line_hashes()
+        stored = earlier.select(*hashes).groupBy("_fp1", "_fp2").agg(F.count(F.lit(1)).alias("_stored"))
+        lines = raw_envelope(lines).select("*", *hashes).join(stored, ["_fp1", "_fp2"], "left")
+        lines = lines.select(*raw.columns, "_n", F.coalesce("_stored", F.lit(0)).cast("long").alias("_before"))
+    few = lines.filter(F.col("_n") <= copies_at_once).withColumn("_copy", F.explode(F.expr("sequence(1L, _n)")))
+    # Both branches read the same counted lines, shuffled once.
+    many = lines.filter(F.col("_n") > copies_at_once).withColumn("_part", F.explode(F.expr(f"sequence(0L, (_n - 1) div {copies_at_once})")))
+    copies = F.expr(f"sequence(_part * {copies_at_once} + 1, least(_n, (_part + 1) * {copies_at_once}))")
+    many = many.repartition(F.xxhash64("_part", *raw.columns)).withColumn("_copy", F.explode(copies)).drop("_part")
+    out = raw_envelope(few.unionByName(many)).withColumn("bronze_id", F.xxhash64("source_file", "raw_record", F.col("_before") + F.col("_copy")))
+    return out.select("bronze_id", *raw.columns, *(["raw_record"] if keep_payload else []))
 
 
 def bronze_from_records(records: DataFrame, loaded_at) -> DataFrame:

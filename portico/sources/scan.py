@@ -16,21 +16,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
-# Column holding a line's fixed position in its input file (see ``with_line_position``).
-LINE_POSITION = "_line_pos"
-
-
-def with_line_position(df: DataFrame) -> DataFrame:
-    """Add a per-line position that survives any repartitioning or retry.
-
-    Taken from the Parquet scan's file path and row index, so it must be applied directly
-    to a Parquet read.  Stable ids use it to spread copies of a line over buckets.
-    """
-    return df.withColumn(
-        LINE_POSITION, F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
-    )
-
-
 def spread_input(df: DataFrame) -> DataFrame:
     """Spread a scan over ``spark.portico.inputPartitions`` tasks where the session sets it.
 
@@ -49,14 +34,8 @@ def apply_null_tokens(raw: DataFrame, fields=RAW_FIELDS, tokens=NULL_TOKENS) ->
 
 
 def scan_log_table(raw: DataFrame) -> DataFrame:
-    """The raw-line table with null-like tokens read as NULL and columns in file order.
-
-    A line position column, when present, is carried along.
-    """
-    extra = [LINE_POSITION] if LINE_POSITION in raw.columns else []
-    return apply_null_tokens(
-        raw.select(*[F.col(c).cast("string").alias(c) for c in RAW_COLUMNS], *extra)
-    )
+    """The raw-line table with null-like tokens read as NULL and columns in file order."""
+    return apply_null_tokens(raw.select(*[F.col(c).cast("string").alias(c) for c in RAW_COLUMNS]))
 
 
 def _with_file_name(df: DataFrame) -> DataFrame:

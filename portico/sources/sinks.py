@@ -8,22 +8,64 @@ one writer at a time owns a table.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from portico.session import new_warehouse
+
+
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop file system and path object of ``path`` (any supported scheme)."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on the cluster's file system (any Hadoop-supported scheme)."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """Whether ``path`` exists on the cluster's file system."""
+    fs, jpath = _file_system(spark, path)
     return bool(fs.exists(jpath))
 
 
+@contextmanager
+def staged(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """``df`` written once to the shared folder, for several writes that read it.
+
+    Cuts the lineage, and each write reads only the columns it needs.  The files are
+    deleted at the end of the block, so nothing lazy may leave it.
+    """
+    path = new_warehouse(df.sparkSession, label)
+    df.write.parquet(path)
+    try:
+        yield df.sparkSession.read.schema(df.schema).parquet(path)
+    finally:
+        fs, jpath = _file_system(df.sparkSession, path)
+        fs.delete(jpath, True)
+
+
+def side_by_side(spark: SparkSession, writes: dict[str, Callable[[], object]]) -> dict[str, object]:
+    """Run independent writes at the same time and return their results by name.
+
+    Small stages of one write fill the cores that another leaves idle.  Each runs in the
+    scheduler pool of its name, which shares executors evenly where the session schedules
+    fairly.  All writes are waited for; then the first failure, if any, is raised.
+    """
+    def run(name: str, write: Callable[[], object]) -> object:
+        spark.sparkContext.setLocalProperty("spark.scheduler.pool", name)
+        return write()
+
+    with ThreadPoolExecutor(max(1, len(writes))) as threads:
+        running = {name: threads.submit(inheritable_thread_target(spark)(run), name, write) for name, write in writes.items()}
+    return {name: write.result() for name, write in running.items()}
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """A folder of Parquet tables, one sub-folder per table."""

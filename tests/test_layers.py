@@ -23,8 +23,8 @@ def test_ids_unique_and_stable_across_partitioning(spark, small_dir):
     raw = jobs.raw_log(spark, small_dir)
     # Repeat every line three times, as a re-sent file would, to exercise copy numbering.
     copies = raw.unionByName(raw).unionByName(raw)
-    a = row_lineage(copies, salt_buckets=4)
-    b = row_lineage(copies.repartition(7).sortWithinPartitions(F.rand(3)).repartition(3), salt_buckets=4)
+    a = row_lineage(copies, copies_at_once=2)
+    b = row_lineage(copies.repartition(7).sortWithinPartitions(F.rand(3)).repartition(3), copies_at_once=2)
     ids_a = [r[0] for r in a.select("bronze_id").collect()]
     assert len(ids_a) == len(set(ids_a)) == 3 * raw.count()
     assert sorted(ids_a) == sorted(r[0] for r in b.select("bronze_id").collect())
@@ -42,7 +42,7 @@ def test_silver_plus_quarantine_is_every_line(spark, small_dir):
 
 def test_bronze_rerun_adds_nothing_and_silver_is_replaced(spark, small_dir, scratch):
     wh = Warehouse(os.path.join(scratch, "wh"))
-    raw = jobs.raw_log(spark, small_dir, positions=True)
+    raw = jobs.raw_log(spark, small_dir)
     first = etl.bronze_ingest(spark, raw, wh)
     assert first == raw.count()
     assert etl.bronze_ingest(spark, raw, wh) == 0
@@ -57,7 +57,7 @@ def test_bronze_rerun_adds_nothing_and_silver_is_replaced(spark, small_dir, scra
 
 def test_daily_run_logs_every_stage(spark, small_dir, scratch):
     wh = Warehouse(os.path.join(scratch, "wh"))
-    raw = jobs.raw_log(spark, small_dir, positions=True)
+    raw = jobs.raw_log(spark, small_dir)
     log = {r.stage: r for r in etl.etl_daily_run(spark, raw, wh).collect()}
     assert list(log) == list(etl.STAGES)
     n = raw.count()
@@ -95,7 +95,7 @@ def test_empty_input_skips_later_stages(spark, scratch):
 
 def test_incremental_refresh_equals_batch(spark, small_dir, scratch):
     wh = Warehouse(os.path.join(scratch, "wh"))
-    raw = jobs.raw_log(spark, small_dir, positions=True)
+    raw = jobs.raw_log(spark, small_dir)
     names = sorted(r[0] for r in raw.select("source_file").distinct().collect())
     # Deliver the later half first, so the earlier files arrive late.
     for part in (names[len(names) // 2:], names[: len(names) // 2]):
