@@ -19,7 +19,8 @@ from portico.operators import quality as Q
 from portico.operators import reports as R
 from portico.operators import runs as RUNS
 from portico.operators import traffic as V
-from portico.operators.conform import conform
+from portico.operators import gold as G
+from portico.operators.conform import conform, storable
 from portico.operators.gold import catalog_enrich as enrich_with_catalog
 from portico.operators.gold import seed_catalog
 from portico.plans import etl
@@ -27,7 +28,8 @@ from portico.plans.layers import Layers, utc_now
 from portico.plans.migration import migrate_history
 from portico.plans.views import GRADED_HOURS_PER_DAY, publish_views
 from portico.schemas import (
-    HOURLY_TABLE_SCHEMA, HOURLY_TABLE_SPEC, RAW_COLUMNS, RAW_SCHEMA, RUN_LOG_SCHEMA, SILVER_COLUMNS,
+    CONFORMED_COLUMNS, GOLD_INPUT_COLUMNS, HOURLY_TABLE_SCHEMA, HOURLY_TABLE_SPEC, RAW_COLUMNS, RAW_SCHEMA, RUN_LOG_SCHEMA,
+    SILVER_COLUMNS, TYPE_SUMMARY_COLUMNS,
 )
 from portico.session import new_warehouse
 from portico.sources import legacy, sinks
@@ -43,9 +45,9 @@ def raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_log_table(spread_input(spark.read.schema(RAW_SCHEMA).parquet(path)))
 
 
-def layers(spark: SparkSession, data_dir: str, keep=(), ids: bool = False, materialize: bool = False) -> Layers:
+def layers(spark: SparkSession, data_dir: str, keep=(), ids: bool = False, stored_columns=()) -> Layers:
     """Lazy layers over the raw log; stable ids only when ``ids`` (they cost a shuffle)."""
-    return Layers(raw_log(spark, data_dir), keep=keep, ids=ids, materialize=materialize)
+    return Layers(raw_log(spark, data_dir), keep=keep, ids=ids, stored_columns=stored_columns)
 
 
 # --------------------------------------------------------------------------- scans and rules
@@ -90,9 +92,10 @@ def raw_column_profile(spark, data_dir):
 # --------------------------------------------------------------------------- legacy bronze
 
 def silver_conform(spark, data_dir):
-    """Legacy JSON payloads conformed into typed, validated records."""
-    loads = read_table(spark, data_dir, "raw_loads")
-    return conform(legacy.unpack_payloads(loads))
+    """Legacy JSON payloads conformed into typed, validated records, stored beside a report of their counts."""
+    wh = _fresh_warehouse(spark, "legacy")
+    etl.legacy_silver_load(spark, read_table(spark, data_dir, "raw_loads"), wh)
+    return spark.read.parquet(wh.path(etl.LEGACY_RECORDS)).select(*CONFORMED_COLUMNS)
 
 
 def malformed_payloads(spark, data_dir):
@@ -117,8 +120,14 @@ def validation_summary(spark, data_dir):
 
 
 def constraint_check(spark, data_dir):
-    lay = layers(spark, data_dir, ids=True, materialize=True)
-    return Q.constraint_check(lay.conformed, lay.bronze, lay.hourly, lay.daily)
+    """Check the conformed records against a stored bronze table, and gold built from them."""
+    wh = _fresh_warehouse(spark, "constraints")
+    etl.bronze_ingest(spark, raw_log(spark, data_dir), wh)
+    records = conform(layers(spark, data_dir, ids=True).records, marks=False).select("bronze_id", "plate", "event_ts", "photo", *GOLD_INPUT_COLUMNS[:-1])
+    records = records.checkpoint()
+    silver = storable(records)
+    hourly = G.gold_hourly(silver)
+    return Q.constraint_check(records, etl.read_bronze(spark, wh), hourly, G.gold_daily(hourly, G.daily_gate_counts(silver)))
 
 
 def file_load_audit(spark, data_dir):
@@ -126,8 +135,8 @@ def file_load_audit(spark, data_dir):
 
 
 def layer_reconciliation(spark, data_dir):
-    lay = layers(spark, data_dir, materialize=True)
-    return Q.layer_reconciliation(lay.silver, lay.hourly, lay.daily)
+    lay = layers(spark, data_dir, stored_columns=GOLD_INPUT_COLUMNS)
+    return Q.layer_reconciliation(lay.unmarked, lay.hourly, lay.daily)
 
 
 def year_mismatch_report(spark, data_dir):
@@ -137,11 +146,17 @@ def year_mismatch_report(spark, data_dir):
 # --------------------------------------------------------------------------- gold
 
 def gold_hourly(spark, data_dir):
-    return layers(spark, data_dir).hourly
+    """Replace the stored hourly table; returns what it holds."""
+    wh = _fresh_warehouse(spark, "hourly")
+    sinks.full_refresh(layers(spark, data_dir).hourly, wh.path(etl.HOURLY))
+    return spark.read.parquet(wh.path(etl.HOURLY))
 
 
 def gold_daily(spark, data_dir):
-    return layers(spark, data_dir).daily
+    """Replace the stored daily table; returns what it holds."""
+    wh = _fresh_warehouse(spark, "daily")
+    sinks.full_refresh(layers(spark, data_dir).daily, wh.path(etl.DAILY))
+    return spark.read.parquet(wh.path(etl.DAILY))
 
 
 def daily_gate_counts(spark, data_dir):
@@ -149,7 +164,10 @@ def daily_gate_counts(spark, data_dir):
 
 
 def gold_type_summary(spark, data_dir):
-    return layers(spark, data_dir).type_summary
+    """Merge the summary into the stored one, stamping ``updated_at``; returns the stored summary without the stamp."""
+    wh = _fresh_warehouse(spark, "types")
+    etl.store_type_summary(spark, layers(spark, data_dir).type_summary, wh)
+    return spark.read.parquet(wh.path(etl.TYPE_SUMMARY)).select(*TYPE_SUMMARY_COLUMNS)
 
 
 def gold_band_patterns(spark, data_dir):
@@ -171,13 +189,13 @@ def critical_hours(spark, data_dir):
 
 
 def layer_coverage(spark, data_dir):
-    lay = layers(spark, data_dir, materialize=True)
-    return R.layer_coverage(lay.bronze, lay.silver, lay.hourly, lay.daily, lay.type_summary)
+    lay = layers(spark, data_dir, stored_columns=GOLD_INPUT_COLUMNS)
+    return R.layer_coverage(lay.bronze, lay.unmarked, lay.hourly, lay.daily, lay.type_summary)
 
 
 def layer_counts(spark, data_dir):
-    lay = layers(spark, data_dir, materialize=True)
-    return R.layer_counts(lay.bronze, lay.silver, lay.hourly)
+    lay = layers(spark, data_dir, stored_columns=GOLD_INPUT_COLUMNS)
+    return R.layer_counts(lay.bronze, lay.unmarked, lay.hourly)
 
 
 def validity_split(spark, data_dir):

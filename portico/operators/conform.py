@@ -188,13 +188,14 @@ def with_reject_reasons(conformed: DataFrame) -> DataFrame:
     return conformed.withColumn("reject_reasons", reject_reasons())
 
 
-def silver_rows(conformed: DataFrame, keep=()) -> DataFrame:
+def storable(conformed: DataFrame) -> DataFrame:
     """Conformed records the silver table accepts, valid or not, with ``event_year``."""
-    return (
-        conformed.filter(reject_reasons().isNull())
-        .withColumn("event_year", F.year("event_date"))
-        .select(*keep, *SILVER_COLUMNS)
-    )
+    return conformed.filter(reject_reasons().isNull()).withColumn("event_year", F.year("event_date"))
+
+
+def silver_rows(conformed: DataFrame, keep=()) -> DataFrame:
+    """The accepted records in the columns of the silver table."""
+    return storable(conformed).select(*keep, *SILVER_COLUMNS)
 
 
 def quarantine_rows(conformed: DataFrame, keep=()) -> DataFrame:

@@ -178,19 +178,25 @@ class ConformReport:
     malformed: int = 0
 
 
-def legacy_conform_report(loads: DataFrame) -> ConformReport:
-    """Counts of a legacy bronze conform in one aggregate: rows processed, conformed,
-    refused by the silver table, and skipped as malformed.  Empty input is NO_DATA."""
-    parsed = legacy.parse_payload(loads)
-    readable = F.col("_p").isNotNull() & F.col("_p._unreadable").isNull()
-    conformed = C.with_reject_reasons(C.conform(legacy.unpack_payloads(loads)))
-    stats = conformed.agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("reject_reasons").isNull()).alias("ok")
-    ).first()
-    total = parsed.agg(F.count(F.lit(1)).alias("n"), F.count_if(~readable).alias("bad")).first()
-    if not total["n"]:
-        return ConformReport("NO_DATA")
-    return ConformReport("SUCCESS", int(total["n"]), int(stats["ok"]), int(stats["n"] - stats["ok"]), int(total["bad"]))
+LEGACY_RECORDS, LEGACY_REPORTS = "legacy_records", "legacy_reports"
+
+
+def legacy_silver_load(spark: SparkSession, loads: DataFrame, wh: Warehouse, limit: int | None = None) -> ConformReport:
+    """Conform legacy bronze, store the records with the reasons silver would refuse them, and report counts.
+
+    With ``limit`` only the first rows in id order are taken, for a trial run; 0 or None
+    means all.  Payloads that are not one JSON object are skipped and counted as malformed.
+    The report, NO_DATA for an empty input, is returned and appended to its table.
+    """
+    if limit:
+        loads = loads.orderBy("id").limit(limit)
+    processed = loads.count()
+    records = C.with_reject_reasons(C.conform(legacy.unpack_payloads(loads)))
+    stored = full_refresh(records, wh.path(LEGACY_RECORDS))
+    inserted = wh.read(spark, LEGACY_RECORDS).filter(F.col("reject_reasons").isNull()).count()
+    report = ConformReport("SUCCESS", processed, inserted, stored - inserted, processed - stored) if processed else ConformReport("NO_DATA")
+    spark.createDataFrame([report]).write.mode("append").parquet(wh.path(LEGACY_REPORTS))
+    return report
 
 
 @dataclass
@@ -207,21 +213,34 @@ def gold_key_clashes(hourly: DataFrame, daily: DataFrame) -> tuple[int, int]:
     return h, d
 
 
+def store_type_summary(spark: SparkSession, summary: DataFrame, wh: Warehouse) -> int:
+    """Merge a type summary into the stored one by vehicle type, stamping ``updated_at``; returns its rows."""
+    return upsert_table(spark, summary, wh.path(TYPE_SUMMARY), ["vehicle_type"], utc_now())
+
+
 def gold_refresh(spark: SparkSession, wh: Warehouse) -> GoldResult:
-    """Empty every gold table and rebuild hourly, then daily from stored hourly, then the
-    type summary (an upsert by vehicle type that stamps ``updated_at``) and band patterns,
-    all from stored silver."""
+    """Empty every gold table and rebuild all from stored silver.
+
+    The hourly table and the type summary are written side by side, then the daily table
+    and the band patterns, both from the stored hourly one.
+    """
     silver = wh.read(spark, SILVER)
-    for name in GOLD_TABLES:
-        if wh.exists(spark, name):
-            full_refresh(spark.createDataFrame([], wh.read(spark, name).schema), wh.path(name))
-    n_hourly = full_refresh(G.gold_hourly(silver), wh.path(HOURLY))
+
+    def empty(name: str) -> int:
+        return full_refresh(spark.createDataFrame([], wh.read(spark, name).schema), wh.path(name))
+
+    side_by_side(spark, {name: lambda name=name: empty(name) for name in GOLD_TABLES if wh.exists(spark, name)})
+    counts = side_by_side(spark, {
+        HOURLY: lambda: full_refresh(G.gold_hourly(silver), wh.path(HOURLY)),
+        TYPE_SUMMARY: lambda: store_type_summary(spark, G.gold_type_summary(silver), wh),
+    })
     hourly = wh.read(spark, HOURLY)
-    n_daily = full_refresh(G.gold_daily(hourly, G.daily_gate_counts(silver)), wh.path(DAILY))
-    n_summary = upsert_table(spark, G.gold_type_summary(silver), wh.path(TYPE_SUMMARY), ["vehicle_type"], utc_now())
-    full_refresh(G.gold_band_patterns(hourly), wh.path(BANDS))
+    counts |= side_by_side(spark, {
+        DAILY: lambda: full_refresh(G.gold_daily(hourly, G.daily_gate_counts(silver)), wh.path(DAILY)),
+        BANDS: lambda: full_refresh(G.gold_band_patterns(hourly), wh.path(BANDS)),
+    })
     h, d = gold_key_clashes(hourly, wh.read(spark, DAILY))
-    return GoldResult({HOURLY: n_hourly, DAILY: n_daily, TYPE_SUMMARY: n_summary}, h, d)
+    return GoldResult({name: counts[name] for name in (HOURLY, DAILY, TYPE_SUMMARY)}, h, d)
 
 
 def gold_refresh_counts(spark: SparkSession, result: GoldResult) -> DataFrame:

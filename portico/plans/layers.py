@@ -35,26 +35,25 @@ class Layers:
     lines costs a shuffle, so reports that never show or store the id turn it off and
     carry a NULL id instead; every count, total and mark is the same either way.
 
-    ``materialize`` checkpoints the id'd records and the conformed records once to the
-    shared checkpoint folder, for jobs that read the layers along many branches: each
-    branch then starts from stored files instead of recomputing ids and rules.
+    ``stored_columns`` are written once to the shared checkpoint folder where a job reads
+    silver along many branches: each then starts from a narrow stored table instead of
+    applying all rules again.  Such silver has these columns only and no duplicate marks.
     """
 
     def __init__(self, raw: DataFrame, loaded_at: datetime | None = None, keep=(), ids: bool = True,
-                 materialize: bool = False):
+                 stored_columns=()):
         self.raw = raw
         self.loaded_at = loaded_at or utc_now()
         self.keep = tuple(keep)
         self.ids = ids
-        self.materialize = materialize
+        self.stored_columns = tuple(stored_columns)
         self.keep_extra = [c for c in self.keep if c not in RAW_COLUMNS]
 
     @cached_property
     def records(self) -> DataFrame:
         """Raw lines with their stable ``bronze_id`` (NULL when ids are off)."""
         if self.ids:
-            out = row_lineage(self.raw, keep_payload=True)
-            return out.checkpoint(eager=True) if self.materialize else out
+            return row_lineage(self.raw, keep_payload=True)
         return self.raw.select(F.lit(None).cast("long").alias("bronze_id"), *RAW_COLUMNS, *self.keep_extra)
 
     @cached_property
@@ -67,8 +66,7 @@ class Layers:
     @cached_property
     def conformed(self) -> DataFrame:
         """Every record conformed, before refused rows are split off."""
-        out = C.conform(self.records, keep=self.keep)
-        return out.checkpoint(eager=True) if self.materialize else out
+        return C.conform(self.records, keep=self.keep)
 
     @cached_property
     def silver(self) -> DataFrame:
@@ -77,9 +75,8 @@ class Layers:
     @cached_property
     def unmarked(self) -> DataFrame:
         """The silver records with NULL duplicate marks, without the join that finds them."""
-        if self.materialize:
-            return self.silver
-        return C.silver_rows(C.conform(self.records, keep=self.keep, marks=False), keep=self.keep)
+        rows = C.silver_rows(C.conform(self.records, keep=self.keep, marks=False), keep=self.keep)
+        return rows.select(*self.stored_columns).checkpoint(eager=True) if self.stored_columns else rows
 
     @cached_property
     def quarantine(self) -> DataFrame:

@@ -38,6 +38,12 @@ CONFORMED_COLUMNS = (
 SILVER_COLUMNS = CONFORMED_COLUMNS + ("event_year",)
 QUARANTINE_COLUMNS = CONFORMED_COLUMNS + ("reject_reasons",)
 
+# What gold tables read of a silver record.
+GOLD_INPUT_COLUMNS = (
+    "event_date", "event_hour", "vehicle_type", "gate", "has_sticker", "has_logbook", "over_capacity",
+    "is_holiday", "is_vacation", "year", "is_valid", "event_year",
+)
+
 HOURLY_KEY = ("event_date", "event_hour", "vehicle_type", "year")
 HOURLY_COLUMNS = (
     "event_date", "event_hour", "vehicle_type", "total_accesses", "over_capacity_count",

@@ -3,16 +3,18 @@
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from portico import jobs
+from portico.operators.reports import critical_hours
 from portico.operators.runs import run_success_rate
 from portico.plans import etl
-from portico.plans.incremental import refresh_touched_years, stored_daily
+from portico.plans.incremental import refresh_deliveries, refresh_touched_years, stored_critical_hours, stored_daily
 from portico.plans.layers import Layers
 from portico.schemas import DAILY_COLUMNS, RAW_COLUMNS
 from portico.sources.bronze import row_lineage
-from portico.sources.sinks import Warehouse
+from portico.sources.sinks import Warehouse, side_by_side
 
 
 def _rows(df):
@@ -115,10 +117,76 @@ def test_copies_without_a_time_mark_each_other_across_loads(spark, scratch):
     assert len(marks) == 2 and None not in marks
 
 
-def test_legacy_conform_report_counts(spark, small_dir):
+def test_legacy_load_reports_its_counts(spark, small_dir, scratch):
+    wh = Warehouse(os.path.join(scratch, "wh"))
     loads = spark.read.parquet(os.path.join(small_dir, "raw_loads.parquet"))
-    rep = etl.legacy_conform_report(loads)
+    rep = etl.legacy_silver_load(spark, loads, wh)
     assert rep.status == "SUCCESS" and rep.processed == loads.count()
     assert rep.malformed == jobs.malformed_payloads(spark, small_dir).count()
     assert rep.inserted + rep.failed + rep.malformed == rep.processed
-    assert etl.legacy_conform_report(loads.limit(0)).status == "NO_DATA"
+    first = etl.legacy_silver_load(spark, loads, wh, limit=10)
+    ids = [r.id for r in loads.orderBy("id").limit(10).collect()]
+    assert first.processed == 10 and {r.bronze_id for r in wh.read(spark, etl.LEGACY_RECORDS).collect()} <= set(ids)
+    assert etl.legacy_silver_load(spark, loads.limit(0), wh).status == "NO_DATA"
+    assert [r.processed for r in wh.read(spark, etl.LEGACY_REPORTS).orderBy("processed").collect()] == [0, 10, rep.processed]
+
+
+def made_up_lines(spark, days, file="f.csv"):
+    """Valid entries at seven in the morning, made up for the test."""
+    rows = [(file, day, "07:00:00", "sedan", f"ABC-{i:03}", "1", "no", "no", None, "no", "no", "no", day[:4]) for i, day in enumerate(days)]
+    return spark.createDataFrame(rows, ", ".join(f"{c} string" for c in RAW_COLUMNS))
+
+
+def files_of(path):
+    return {os.path.join(folder, f) for folder, _, files in os.walk(path) for f in files if f.endswith(".parquet")}
+
+
+def test_new_lines_rewrite_only_their_year(spark, scratch):
+    wh = Warehouse(os.path.join(scratch, "wh"))
+    days = ["2022-03-04", "2023-03-04", "2023-03-05"]
+    etl.etl_daily_run(spark, made_up_lines(spark, days), wh)
+    before = files_of(wh.path(etl.SILVER))
+    etl.etl_daily_run(spark, made_up_lines(spark, days).union(made_up_lines(spark, ["2023-06-01"], "g.csv")), wh)
+    kept = before & files_of(wh.path(etl.SILVER))
+    assert {os.path.basename(os.path.dirname(f)) for f in before - kept} == {"event_year=2023"} and kept
+    assert wh.read(spark, etl.SILVER).count() == 4 and etl.pending_years(spark, wh) == []
+
+
+def test_a_stopped_run_is_made_up_for(spark, scratch):
+    wh = Warehouse(os.path.join(scratch, "wh"))
+    etl.etl_daily_run(spark, made_up_lines(spark, ["2022-03-04"]), wh)
+    etl.bronze_ingest(spark, made_up_lines(spark, ["2023-03-04"], "g.csv"), wh)  # and no silver after it
+    assert etl.pending_years(spark, wh) == [2023]
+    etl.etl_daily_run(spark, made_up_lines(spark, ["2022-03-04"]), wh)
+    assert wh.read(spark, etl.SILVER).count() == 2
+
+
+def test_refreshed_years_give_the_summaries_of_all(spark, small_dir, scratch):
+    wh = Warehouse(os.path.join(scratch, "wh"))
+    raw = jobs.raw_log(spark, small_dir)
+    names = sorted(r[0] for r in raw.select("source_file").distinct().collect())
+    refresh_deliveries(spark, [raw.filter(F.col("source_file").isin(*names[i::3])) for i in range(3)], wh)
+    batch = Layers(raw, ids=False)
+    assert _rows(wh.read(spark, etl.TYPE_SUMMARY)) == _rows(batch.type_summary)
+    assert _rows(stored_critical_hours(spark, wh)) == _rows(critical_hours(batch.hourly))
+
+
+def test_first_failed_delivery_ends_the_refresh(spark, scratch):
+    wh = Warehouse(os.path.join(scratch, "wh"))
+    broken = made_up_lines(spark, ["2023-03-04"], "g.csv").withColumn("placa", F.raise_error(F.lit("unreadable")).cast("string"))
+    with pytest.raises(Exception, match="unreadable"):
+        refresh_deliveries(spark, [made_up_lines(spark, ["2022-03-04"]), broken, made_up_lines(spark, ["2024-03-04"], "h.csv")], wh)
+    assert [r.event_year for r in wh.read(spark, etl.SILVER).collect()] == [2022]
+
+
+def test_a_failed_write_is_raised_after_the_others(spark):
+    done = []
+    with pytest.raises(ValueError, match="broken"):
+        side_by_side(spark, {"bad": lambda: int("broken"), "good": lambda: done.append(spark.range(3).count())})
+    assert done == [3]
+
+
+def test_gold_jobs_store_what_they_return(spark, small_dir):
+    hourly, summary = jobs.gold_hourly(spark, small_dir), jobs.gold_type_summary(spark, small_dir)
+    assert "gold_hourly" in hourly.inputFiles()[0]
+    assert spark.read.parquet(os.path.dirname(summary.inputFiles()[0])).filter("updated_at is null").count() == 0
