@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +18,11 @@ REACH = 10.0  # of independent draws, a share of exp(-REACH) leaves a position w
 
 def document_signatures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Signature of each whole text: the id and ``signature``, as in ``signatures``."""
-    return signatures(docs.select(id_col, text_col).repartition(id_col), [id_col], text_col)
+    return signatures(docs.select(id_col, text_col).repartition(id_col), id_col, [text_col]).withColumnRenamed(f"{text_col}_signature", "signature")
 
 
-def signatures(texts: DataFrame, keys: list[str], text_col: str = "text") -> DataFrame:
+def signatures(texts: DataFrame, id_col: str, text_cols: list[str], carry: Sequence[Column] = (),
+               again: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Consistent weighted samples of the word counts of each text.
 
     Two signatures agree at a position with probability sum(min) / sum(max) over the words'
@@ -35,59 +36,74 @@ def signatures(texts: DataFrame, keys: list[str], text_col: str = "text") -> Dat
     come first in its row of the table.  Words that share a row do not draw independently,
     so long texts of many words leave positions open; there, all words are tried.
 
-    Returns ``keys`` and ``signature`` (an array of ints, a hash of each sample).  A text without words, or null,
-    has an empty word as its only one, so all such texts agree.  Rows with equal keys count
-    as one text.  ``texts`` should be partitioned by some of ``keys``: words are then
-    counted where they are, and no word is shuffled.
+    Returns the id, ``carry`` (columns computed from ``texts``) and, for each text column, a
+    column named after it with ``_signature`` (an array of ints, a hash of each sample).  A
+    text without words, or null, has an empty word as its only one, so all such texts agree.
+    Rows that share an id count as one text and get equal signatures; rows without an id are
+    left out.
+
+    ``texts`` should be partitioned by the id: words are then counted where they are, and no
+    word is shuffled.  It is read once, and once more for the few texts with open positions;
+    ``again`` may give the texts of a frame of ids (``id_col``) in a cheaper way.
     """
-    samples = stage(_likely_samples(texts, keys, text_col), "likely-samples")
-    every = F.sequence(F.lit(0), F.lit(POSITIONS - 1))
-    # A bit for each position that is still open.
-    bits = F.aggregate(F.array_except(every, F.map_keys("samples")), F.lit(0).cast("long"), lambda held, p: held.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), p)))
-    lacking = samples.where(F.size("samples") < POSITIONS).select(*(F.col(k).alias(f"{k}_") for k in keys), bits.alias("open"))
-    same = reduce(Column.__and__, (F.col(k).eqNullSafe(F.col(f"{k}_")) for k in keys))
-    more = _open_samples(texts.join(lacking, same).select(*keys, text_col, "open"), keys, text_col)
-    more = more.select(*(F.col(k).alias(f"{k}_") for k in keys), F.col("samples").alias("more"))
-    return samples.join(more, same, "left").select(*keys, F.transform(every, lambda p: F.coalesce(F.col("samples")[p], F.col("more")[p])).alias("signature"))
+    samples = _likely_samples(texts, id_col, text_cols)
+    if carry:
+        samples = samples.join(texts.select(F.col(id_col), *carry), id_col)
+    samples = stage(samples, "likely-samples")
+    which = range(len(text_cols))
+    # A bit for each position of each text that is still open.
+    bits = [F.expr(f"aggregate(array_except(sequence({w * POSITIONS}, {(w + 1) * POSITIONS - 1}), map_keys(samples)), 0L, (held, p) -> held | shiftleft(1L, p % {POSITIONS}))") for w in which]
+    lacking = stage(samples.where(F.size("samples") < POSITIONS * len(text_cols)).select(id_col, F.array(*bits).alias("open")).distinct(), "open-positions")
+    again = again or (lambda ids: texts.join(ids, id_col, "left_semi"))
+    more = _open_samples(again(lacking.select(id_col)).select(id_col, *text_cols).join(lacking, id_col), id_col, text_cols)
+    filled = samples.join(more.withColumnRenamed("samples", "more"), id_col, "left")
+    whole = [F.transform(F.sequence(F.lit(w * POSITIONS), F.lit((w + 1) * POSITIONS - 1)), lambda p: F.coalesce(F.col("samples")[p], F.col("more")[p])) for w in which]
+    return filled.select(*(c for c in samples.columns if c != "samples"), *(whole[w].alias(f"{name}_signature") for w, name in enumerate(text_cols)))
 
 
 # The word's rank in the high bits, some of its hash in the low ones.
 SAMPLE = f"shiftleft(cast(rank * {float(1 << 36)}D as bigint), 20) | low"
 
 
-def _by_position(tried: DataFrame, keys: list[str]) -> DataFrame:
-    """The lowest sample of each position, as a map for each text."""
-    samples = tried.groupBy(*keys, F.expr("position[i]").alias("position")).agg(F.hash(F.min(F.expr(SAMPLE))).alias("sample"))
-    return samples.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("position", "sample"))).alias("samples"))
+def _by_position(tried: DataFrame, id_col: str) -> DataFrame:
+    """The lowest sample of each position, as a map for each id; positions of later texts follow those of earlier ones."""
+    samples = tried.groupBy(id_col, F.expr(f"which * {POSITIONS} + position[i]").alias("position")).agg(F.hash(F.min(F.expr(SAMPLE))).alias("sample"))
+    return samples.groupBy(id_col).agg(F.map_from_entries(F.collect_list(F.struct("position", "sample"))).alias("samples"))
+
+
+def _words(texts: DataFrame, id_col: str, text_cols: list[str], *columns: str) -> DataFrame:
+    """A row with ``words`` for each text, numbered by ``which``."""
+    split = lambda c: F.split(F.btrim(F.coalesce(F.col(c), F.lit("")), F.lit(" \t\n\v\f\r")), WORD_BREAK)
+    rows = texts.where(F.col(id_col).isNotNull())
+    return rows.select(id_col, *columns, F.posexplode(F.array(*(split(c) for c in text_cols))).alias("which", "words"))
 
 
-def _open_samples(texts: DataFrame, keys: list[str], text_col: str) -> DataFrame:
+def _open_samples(texts: DataFrame, id_col: str, text_cols: list[str]) -> DataFrame:
     """Samples of the positions in ``open``, from all words of each text."""
-    words = texts.select(*keys, "open", F.explode(_words(text_col)).alias("word"))
-    words = words.groupBy(*keys, F.xxhash64("word").alias("word")).agg(F.count(F.lit(1)).alias("count"), F.max("open").alias("open"))
+    rows = _words(texts, id_col, text_cols, "open").withColumn("open", F.col("open")[F.col("which")]).where("open <> 0")
+    words = rows.select(id_col, "which", "open", F.explode("words").alias("word"))
+    words = words.groupBy(id_col, "which", F.xxhash64("word").alias("word")).agg(F.count(F.lit(1)).alias("count"), F.max("open").alias("open"))
     # Words of one row and count have equal ranks, so the lowest hash stands for them.
-    words = words.groupBy(*keys, F.pmod("word", F.lit(STATES)).alias("state"), F.ln("count").alias("weight")).agg(
+    words = words.groupBy(id_col, "which", F.pmod("word", F.lit(STATES)).alias("state"), F.ln("count").alias("weight")).agg(
         F.min(F.shiftrightunsigned("word", 44)).alias("low"), F.max("open").alias("open"))
     drawn = words.join(F.broadcast(_states(texts.sparkSession)), "state")  # STATES rows, whatever the corpus
     tried = drawn.withColumn("i", F.explode(F.expr(f"filter(sequence(0, {POSITIONS - 1}), i -> getbit(open, position[i]) = 1)")))
-    return _by_position(tried.withColumn("rank", F.expr("base[i] - r[i] * floor(weight / r[i] + b[i])")), keys)
-
-
-def _words(text_col: str) -> Column:
-    return F.split(F.btrim(F.coalesce(F.col(text_col), F.lit("")), F.lit(" \t\n\v\f\r")), WORD_BREAK)
+    return _by_position(tried.withColumn("rank", F.expr("base[i] - r[i] * floor(weight / r[i] + b[i])")), id_col)
 
 
-def _likely_samples(texts: DataFrame, keys: list[str], text_col: str) -> DataFrame:
+def _likely_samples(texts: DataFrame, id_col: str, text_cols: list[str]) -> DataFrame:
     """Samples of the positions at which some word's rank is within reach."""
-    words = texts.select(*keys, _words(text_col).alias("words"))
-    words = words.select(*keys, F.size("words").alias("total"), F.explode_outer("words").alias("word"))
-    words = words.groupBy(*keys, F.xxhash64("word").alias("word")).agg(F.count(F.lit(1)).alias("count"), F.max("total").alias("total"))
-    words = words.select(*keys, "word", F.pmod("word", F.lit(STATES)).alias("state"), F.ln("count").alias("weight"),
-                         F.log(F.lit(REACH) / F.col("total")).alias("reach"), F.least(F.floor(F.log2(F.col("total") / F.col("count"))), F.lit(LEVELS)).cast("int").alias("level"))
+    words = _words(texts, id_col, text_cols)
+    words = words.select(id_col, "which", F.size("words").alias("total"), F.explode("words").alias("word"))
+    words = words.groupBy(id_col, "which", F.xxhash64("word").alias("word")).agg(F.count(F.lit(1)).alias("count"), F.max("total").alias("total"))
+    # Of rows that share an id, the total is that of the longest: words are then tried at more positions than need be.
+    level = F.least(F.greatest(F.floor(F.log2(F.col("total") / F.col("count"))), F.lit(0)), F.lit(LEVELS)).cast("int")
+    words = words.select(id_col, "which", "word", F.pmod("word", F.lit(STATES)).alias("state"), F.ln("count").alias("weight"),
+                         F.log(F.lit(REACH) / F.col("total")).alias("reach"), level.alias("level"))
     drawn = words.join(F.broadcast(_states(texts.sparkSession)), "state")  # STATES rows, whatever the corpus
     tried = drawn.where("within[level] > 0").withColumn("i", F.explode(F.expr("sequence(0, within[level] - 1)")))
     tried = tried.withColumn("rank", F.expr("base[i] - r[i] * floor(weight / r[i] + b[i])")).where("rank <= reach")
-    return _by_position(tried.withColumn("low", F.shiftrightunsigned("word", 44)), keys)
+    return _by_position(tried.withColumn("low", F.shiftrightunsigned("word", 44)), id_col)
 
 
 def _states(spark: SparkSession) -> DataFrame:

@@ -85,3 +85,9 @@ def test_signatures_estimate_weighted_jaccard(make):
     assert near[500] == near[501] == 1.0
     assert abs(np.mean([near[2 * i] for i in range(60)]) - 150 / 250) < 0.03
     assert np.mean([near[2 * i + 1] for i in range(59)]) < 0.6
+
+
+def test_rows_of_one_id_count_as_one_text(make):
+    rows = [(1, "a b c " * 40), (1, "a b c " * 40), (2, "a b c " * 80), (None, "x")]
+    signed = document_signatures(make(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in signed} == {1, 2} and len({tuple(r.signature) for r in signed}) == 1
