@@ -46,19 +46,28 @@ def signatures(texts: DataFrame, id_col: str, text_cols: list[str], carry: Seque
     word is shuffled.  It is read once, and once more for the few texts with open positions;
     ``again`` may give the texts of a frame of ids (``id_col``) in a cheaper way.
     """
-    samples = _likely_samples(texts, id_col, text_cols)
+    names = [f"{name}_signature" for name in text_cols]
+
+    def arrays(found: DataFrame) -> DataFrame:
+        """Samples as an array for each text, null where a position is open."""
+        rows = [F.transform(F.sequence(F.lit(w * POSITIONS), F.lit((w + 1) * POSITIONS - 1)), lambda p: F.col("samples")[p]).alias(name) for w, name in enumerate(names)]
+        return found.select(id_col, *rows)
+
+    signed = arrays(_likely_samples(texts, id_col, text_cols))
     if carry:
-        samples = samples.join(texts.select(F.col(id_col), *carry), id_col)
-    samples = stage(samples, "likely-samples")
-    which = range(len(text_cols))
+        signed = signed.join(texts.select(F.col(id_col), *carry), id_col)
+    signed = stage(signed, "likely-samples")
+    is_open = F.expr(" or ".join(f"exists({name}, x -> x is null)" for name in names))
     # A bit for each position of each text that is still open.
-    bits = [F.expr(f"aggregate(array_except(sequence({w * POSITIONS}, {(w + 1) * POSITIONS - 1}), map_keys(samples)), 0L, (held, p) -> held | shiftleft(1L, p % {POSITIONS}))") for w in which]
-    lacking = stage(samples.where(F.size("samples") < POSITIONS * len(text_cols)).select(id_col, F.array(*bits).alias("open")).distinct(), "open-positions")
+    bits = [F.expr(f"aggregate(sequence(0, {POSITIONS - 1}), 0L, (held, p) -> if({name}[p] is null, held | shiftleft(1L, p), held))") for name in names]
+    lacking = stage(signed.where(is_open).select(id_col, F.array(*bits).alias("open")).distinct(), "open-positions")
     again = again or (lambda ids: texts.join(ids, id_col, "left_semi"))
-    more = _open_samples(again(lacking.select(id_col)).select(id_col, *text_cols).join(lacking, id_col), id_col, text_cols)
-    filled = samples.join(more.withColumnRenamed("samples", "more"), id_col, "left")
-    whole = [F.transform(F.sequence(F.lit(w * POSITIONS), F.lit((w + 1) * POSITIONS - 1)), lambda p: F.coalesce(F.col("samples")[p], F.col("more")[p])) for w in which]
-    return filled.select(*(c for c in samples.columns if c != "samples"), *(whole[w].alias(f"{name}_signature") for w, name in enumerate(text_cols)))
+    more = arrays(_open_samples(again(lacking.select(id_col)).select(id_col, *text_cols).join(lacking, id_col), id_col, text_cols))
+    more = more.select(id_col, *(F.col(name).alias(f"more_{name}") for name in names))
+    filled = [F.zip_with(name, f"more_{name}", F.coalesce).alias(name) for name in names]
+    # Only the few texts with open positions are joined.
+    rest = signed.where(is_open).join(more, id_col).select(*(c for c in signed.columns if c not in names), *filled)
+    return signed.where(~is_open).unionByName(rest)
 
 
 # The word's rank in the high bits, some of its hash in the low ones.
