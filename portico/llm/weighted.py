@@ -64,7 +64,7 @@ def signatures(texts: DataFrame, id_col: str, text_cols: list[str], carry: Seque
     again = again or (lambda ids: texts.join(ids, id_col, "left_semi"))
     more = arrays(_open_samples(again(lacking.select(id_col)).select(id_col, *text_cols).join(lacking, id_col), id_col, text_cols))
     more = more.select(id_col, *(F.col(name).alias(f"more_{name}") for name in names))
-    filled = [F.zip_with(name, f"more_{name}", F.coalesce).alias(name) for name in names]
+    filled = [F.zip_with(name, f"more_{name}", lambda x, y: F.coalesce(x, y)).alias(name) for name in names]
     # Only the few texts with open positions are joined.
     rest = signed.where(is_open).join(more, id_col).select(*(c for c in signed.columns if c not in names), *filled)
     return signed.where(~is_open).unionByName(rest)
