@@ -125,6 +125,19 @@ def test_related_licences_are_told_apart(make):
     assert got == {text: family for text, family in stated.items() if family}
 
 
+def test_licences_in_wordings_not_learned(make):
+    """Statements made up for the test, in wordings that the classifier has not seen, and licences it does not know."""
+    names = {"MIT": "MIT license", "Apache-2.0": "Apache 2.0 license", "GPL-3.0": "GPLv3", "BSD": "BSD license", "MPL-2.0": "Mozilla Public License 2.0", "CC-BY-SA": "CC BY-SA 4.0", "LGPL-2.1": "LGPL-2.1", "AGPL-3.0": "AGPLv3", "CC0-1.0": "CC0 license", "ISC": "ISC license"}
+    ways = ("Distributed under the {}.", "This software is available under the {}.", "All source files here are covered by the {}.", "Copyright 2021 Jane Roe, {}.")
+    stated = {w.format(name): family for family, name in names.items() for w in ways} | {"Code is MIT licensed.": "MIT", "License: GPLv3": "GPL-3.0"}
+    strange = [w.format(name) for name in ("Zlib license", "license of the museum", "driving licence", "Eclipse Public License 2.0", "GNU Free Documentation License") for w in ways]
+    plain = [(1000 + i, f"The report number {i} describes the river and its {i % 7} bridges.\nMIT opened office {i}.") for i in range(200)]
+    found = scan_licences(make(list(enumerate([*stated, *strange])) + plain, "doc_id long, text string")).collect()
+    right = sum(stated.get(r.text) == r.family for r in found)
+    assert {r.text: r.family for r in found}["Code is MIT licensed."] == "MIT"
+    assert right / len(found) >= 0.95 and right / len(stated) >= 0.9
+
+
 def test_mixing_moves_shares_towards_small_sources(make):
     rows = [(i, "word " * 50, "big" if i % 10 else "small", None, "x") for i in range(4000)]
     mixed = mix(make(rows, "doc_id long, text string, source string, lang string, tokens string"), power=0.5, keep=0.4)
