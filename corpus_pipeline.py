@@ -24,9 +24,20 @@ def distinct_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
-    copies = near_texts(docs).where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near duplicates, the one with the smallest id.
+
+    Rows are told apart by id and text, so different texts may share an id; of equal rows
+    one stays.
+    """
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = near_texts(keyed, id_col="_row").select("_row", F.col("component_id").alias("near"))
+    groups = stage(groups.join(keyed.select("_row", "doc_id").distinct(), "_row"), "near-rows")
+    first = groups.groupBy("near").agg(F.min(F.struct("doc_id", "_row")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    copies = stage(groups.join(first, "near").where("_row <> first._row").select("_row").distinct(), "near-copies")
+    equal = stage(groups.groupBy("_row").count().where("count > 1").select("_row"), "equal-rows")
+    kept = keyed.join(copies, "_row", "left_anti")
+    once = kept.join(equal, "_row", "left_semi").dropDuplicates(["_row"])
+    return kept.join(equal, "_row", "left_anti").unionByName(once).select(docs.columns)
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
