@@ -32,7 +32,8 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
     groups = near_texts(keyed, id_col="_row").select("_row", F.col("component_id").alias("near"))
     groups = stage(groups.join(keyed.select("_row", "doc_id").distinct(), "_row"), "near-rows")
-    first = groups.groupBy("near").agg(F.min(F.struct("doc_id", "_row")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Written first: a short list of groups is then joined without gathering the rows of any.
+    first = stage(groups.groupBy("near").agg(F.min(F.struct("doc_id", "_row")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"), "near-groups")
     copies = stage(groups.join(first, "near").where("_row <> first._row").select("_row").distinct(), "near-copies")
     equal = stage(groups.groupBy("_row").count().where("count > 1").select("_row"), "equal-rows")
     kept = keyed.join(copies, "_row", "left_anti")
