@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from portico.operators import approx as A
 from portico.operators import deliveries as D
 from portico.operators import learn as L
+from portico.operators import planning as PLAN
 from portico.operators import quality as Q
 from portico.operators import reports as R
 from portico.operators import runs as RUNS
@@ -338,6 +339,30 @@ def monthly_plate_retention(spark, data_dir):
     return V.monthly_plate_retention(layers(spark, data_dir).unmarked)
 
 
+def demand_series(spark, data_dir):
+    return PLAN.demand_series(layers(spark, data_dir).unmarked)
+
+
+def usage_cube(spark, data_dir):
+    return PLAN.usage_cube(layers(spark, data_dir).unmarked)
+
+
+def vehicle_register(spark, data_dir):
+    return PLAN.vehicle_register(layers(spark, data_dir).unmarked)
+
+
+def peak_occupancy(spark, data_dir):
+    return PLAN.peak_occupancy(layers(spark, data_dir).unmarked)
+
+
+def insight_report(spark, data_dir):
+    return PLAN.insight_report(layers(spark, data_dir).unmarked)
+
+
+def delivery_gaps(spark, data_dir):
+    return PLAN.delivery_gaps(raw_log(spark, data_dir), read_table(spark, data_dir, "file_deliveries"))
+
+
 def late_arrival_lag(spark, data_dir):
     return D.late_arrival_lag(raw_log(spark, data_dir))
 
