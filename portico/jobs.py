@@ -25,6 +25,8 @@ from portico.operators.conform import conform, storable
 from portico.operators.gold import catalog_enrich as enrich_with_catalog
 from portico.operators.gold import seed_catalog
 from portico.plans import etl
+from portico.plans.corrections import count_lines_once
+from portico.plans.corrections import shared_extract as write_extract
 from portico.plans.layers import Layers, utc_now
 from portico.plans.migration import migrate_history
 from portico.plans.views import GRADED_HOURS_PER_DAY, publish_views
@@ -439,6 +441,21 @@ def legacy_migration(spark, data_dir):
     return migrate_history(read_table(spark, data_dir, "raw_loads"), layers(spark, data_dir).unmarked, wh)
 
 
+def resend_correction(spark, data_dir):
+    """Load all layers, count every delivered line once, and return the hourly table rebuilt from that."""
+    wh = _fresh_warehouse(spark, "resent")
+    etl.bronze_ingest(spark, raw_log(spark, data_dir), wh)
+    count_lines_once(spark, read_table(spark, data_dir, "file_deliveries"), wh)
+    return spark.read.parquet(wh.path(etl.HOURLY))
+
+
+def shared_extract(spark, data_dir, key):
+    """Write the extract for other departments apart from the layers; returns what was written."""
+    wh = _fresh_warehouse(spark, "extract")
+    sinks.full_refresh(write_extract(layers(spark, data_dir).unmarked, key), wh.path("entries"))
+    return spark.read.parquet(wh.path("entries"))
+
+
 def catalog_seed(spark, data_dir):
     """Seed the stored catalogue with the standard codes; returns the catalogue afterwards."""
     wh = _fresh_warehouse(spark, "catalog")

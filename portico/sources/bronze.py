@@ -53,13 +53,25 @@ def row_lineage(raw: DataFrame, keep_payload: bool = False, earlier: DataFrame |
         stored = earlier.select(*hashes).groupBy("_fp1", "_fp2").agg(F.count(F.lit(1)).alias("_stored"))
         lines = raw_envelope(lines).select("*", *hashes).join(stored, ["_fp1", "_fp2"], "left")
         lines = lines.select(*raw.columns, "_n", F.coalesce("_stored", F.lit(0)).cast("long").alias("_before"))
-    few = lines.filter(F.col("_n") <= copies_at_once).withColumn("_copy", F.explode(F.expr("sequence(1L, _n)")))
+    out = raw_envelope(numbered_copies(lines, raw.columns, copies_at_once)).withColumn("bronze_id", line_id(F.col("_before") + F.col("_copy")))
+    return out.select("bronze_id", *raw.columns, *(["raw_record"] if keep_payload else []))
+
+
+def line_id(occurrence: Column) -> Column:
+    """The id of a line (``source_file``, ``raw_record``) that occurs for this time in its file."""
+    return F.xxhash64("source_file", "raw_record", occurrence.cast("long"))
+
+
+def numbered_copies(lines: DataFrame, keys: Sequence[str], copies_at_once: int = COPIES_AT_ONCE) -> DataFrame:
+    """Each counted line ``_n`` times, numbered from 1 by ``_copy``.
+
+    Lines with more than ``copies_at_once`` copies are dealt in parts over all tasks.
+    """
+    few = lines.filter(F.col("_n") <= copies_at_once).withColumn("_copy", F.explode(F.expr("if(_n > 0, sequence(1L, _n), array())")))
     # Both branches read the same counted lines, shuffled once.
     many = lines.filter(F.col("_n") > copies_at_once).withColumn("_part", F.explode(F.expr(f"sequence(0L, (_n - 1) div {copies_at_once})")))
     copies = F.expr(f"sequence(_part * {copies_at_once} + 1, least(_n, (_part + 1) * {copies_at_once}))")
-    many = many.repartition(F.xxhash64("_part", *raw.columns)).withColumn("_copy", F.explode(copies)).drop("_part")
-    out = raw_envelope(few.unionByName(many)).withColumn("bronze_id", F.xxhash64("source_file", "raw_record", F.col("_before") + F.col("_copy")))
-    return out.select("bronze_id", *raw.columns, *(["raw_record"] if keep_payload else []))
+    return few.unionByName(many.repartition(F.xxhash64("_part", *keys)).withColumn("_copy", F.explode(copies)).drop("_part"))
 
 
 def bronze_from_records(records: DataFrame, loaded_at) -> DataFrame:
