@@ -32,7 +32,7 @@ class TokenEncoder:
         self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         with open(path, encoding="utf-8") as f:
             vocabulary = json.load(f)["model"]["vocab"]
-        special = {t.content for t in self._tokenizer.get_added_tokens_decoder().values()}
+        special = self._special = {t.content for t in self._tokenizer.get_added_tokens_decoder().values()}
         byte_of = _printed_bytes()
         ranks = {bytes(byte_of[c] for c in token): rank for token, rank in vocabulary.items() if token not in special}
         self._fast = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
@@ -46,6 +46,16 @@ class TokenEncoder:
             self._words.clear()
         return self._encode(first) + b"".join([self._words[word] for word in rest.split(" ")]) if space else self._encode(first)
 
+    def encode_marked(self, text: str) -> bytes:
+        """As ``encode``, but a special token's string gives its id, as the tokenizer does unless told otherwise."""
+        if not any(mark in text for mark in self._special):
+            return self.encode(text)
+        self._tokenizer.encode_special_tokens = False
+        try:
+            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        finally:
+            self._tokenizer.encode_special_tokens = True
+
     def _encode(self, text: str) -> bytes:
         # The two libraries may class rare letters and spaces differently, so only Latin text takes the faster one.
         if text and max(text) < "ɐ":
