@@ -27,7 +27,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
     """
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(tokenizer).encode, np.array([end_id], dtype="<u4").tobytes()
+        encode, end = encoder(tokenizer).encode_marked, np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             owner, start, total, ids = [], [], [], []
             for i, text in enumerate(batch.column("text").to_pylist()):

@@ -57,6 +57,14 @@ def test_token_ids_equal_the_tokenizers(text):
     assert np.frombuffer(TokenEncoder(default_tokenizer()).encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("text", ["end <|endoftext|> next", "<|endoftext|>", "no mark  here"])
+def test_marks_in_texts_give_the_tokenizers_ids(text):
+    ids = Tokenizer.from_file(default_tokenizer()).encode(text, add_special_tokens=False).ids
+    own = TokenEncoder(default_tokenizer())
+    assert np.frombuffer(own.encode_marked(text), "<u4").tolist() == ids
+    assert ("<|" in text) == (own.encode(text) != own.encode_marked(text))
+
+
 def test_first_fit_decreasing_matches_a_linear_search():
     lengths = np.random.default_rng(2).integers(1, 101, 400)
     rooms, expected = [], {}
