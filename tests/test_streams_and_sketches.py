@@ -119,6 +119,19 @@ def test_late_copy_marks_stored_silver(spark, scratch):
     assert marks() == {"ABC-123": DUPLICATE_MARK, "XYZ-987": None}
 
 
+def test_duplicate_counts_of_earlier_triggers_stay(spark, scratch):
+    landing, ck = os.path.join(scratch, "landing"), os.path.join(scratch, "ck")
+    wh = Warehouse(os.path.join(scratch, "wh"))
+    stored = lambda: set(spark.read.parquet(wh.path(S.DUPLICATE_GROUPS)).inputFiles())
+    _write_csv(landing, "accesos_t001_202403.csv", LINES_A)
+    S.duplicate_marking_stream(spark, S.read_landing(spark, landing, fmt="csv"), wh, ck)
+    before = stored()
+    _write_csv(landing, "accesos_t001_202404.csv", LINES_B)
+    S.duplicate_marking_stream(spark, S.read_landing(spark, landing, fmt="csv"), wh, ck)
+    assert before < stored()
+    assert [(r.plate, r.rows) for r in S.duplicate_groups_table(spark, wh).collect()] == [("ABC-123", 3)]
+
+
 def test_upsert_replaces_and_inserts(spark):
     schema = "k string, v long, updated_at timestamp_ntz"
     target = spark.createDataFrame([("a", 5, None), ("b", 1, None), (None, 7, None)], schema)
