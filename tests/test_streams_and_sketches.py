@@ -132,6 +132,13 @@ def test_duplicate_counts_of_earlier_triggers_stay(spark, scratch):
     assert [(r.plate, r.rows) for r in S.duplicate_groups_table(spark, wh).collect()] == [("ABC-123", 3)]
 
 
+def test_changed_rows_replace_old_ones_without_a_join(spark):
+    rows = lambda *r: spark.createDataFrame(r, "k string, n long")
+    newest = S.newest_rows(rows(("a", 1), (None, 2), ("b", 3)), rows((None, 5), ("c", 6)), ["k"])
+    assert _rows(newest) == [("a", 1), ("b", 3), ("c", 6), (None, 5)]
+    assert "Join" not in newest._jdf.queryExecution().executedPlan().toString()
+
+
 def test_upsert_replaces_and_inserts(spark):
     schema = "k string, v long, updated_at timestamp_ntz"
     target = spark.createDataFrame([("a", 5, None), ("b", 1, None), (None, 7, None)], schema)
