@@ -1,6 +1,7 @@
 """Streaming loads resume without loss or repeats; sketches stay within their error bounds."""
 
 import csv
+import glob
 import os
 from datetime import timedelta
 from decimal import Decimal
@@ -139,6 +140,16 @@ def test_changed_rows_replace_old_ones_without_a_join(spark):
     assert "Join" not in newest._jdf.queryExecution().executedPlan().toString()
 
 
+def test_ingest_writes_lines_once(spark, scratch):
+    """No copy of a trigger's lines is left among the session's checkpoints."""
+    copies = lambda: set(glob.glob(os.path.join(spark.sparkContext.getCheckpointDir().removeprefix("file:"), "rdd-*")))
+    before, landing = copies(), os.path.join(scratch, "landing")
+    _write_csv(landing, "accesos_t001_202403.csv", LINES_A)
+    wh = Warehouse(os.path.join(scratch, "wh"))
+    S.incremental_ingest(spark, S.read_landing(spark, landing, fmt="csv"), wh, os.path.join(scratch, "ck"))
+    assert S.stored_bronze(spark, wh).count() == len(LINES_A) and copies() == before
+
+
 def test_upsert_replaces_and_inserts(spark):
     schema = "k string, v long, updated_at timestamp_ntz"
     target = spark.createDataFrame([("a", 5, None), ("b", 1, None), (None, 7, None)], schema)
