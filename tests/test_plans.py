@@ -3,6 +3,7 @@
 import pytest
 
 from portico import jobs
+from portico.sources.legacy import unpack_payloads
 
 HOT = ("gold_hourly", "gold_daily", "hour_alerts", "critical_hours", "top_plates", "validation_summary",
        "file_load_audit", "quarantine_rows", "timestamp_parse")
@@ -23,3 +24,8 @@ def test_no_python_or_cross_join(spark, small_dir, name):
 @pytest.mark.parametrize("name", LIMITED)
 def test_limits_plan_as_top_k(spark, small_dir, name):
     assert "TakeOrderedAndProject" in _plan(getattr(jobs, name)(spark, small_dir))
+
+
+def test_payloads_are_read_once(spark):
+    fields = unpack_payloads(spark.createDataFrame([(1, '{"placa": "ABC-123"}')], "id long, raw_record string"))
+    assert fields._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
