@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from portico.llm.archives import read_archives, stored_members, write_archives
-from portico.llm.licenses import TEMPLATES, scan_licences
+from portico.llm.licenses import TEMPLATES, fit_licences, scan_licences
 from portico.llm.lines import without_repeated_lines
 from portico.llm.mixing import mix, sample
 from portico.llm.packing import first_fit_decreasing, pack, token_pieces
@@ -132,6 +132,12 @@ def test_related_licences_are_told_apart(make):
     got = {r.text: r.family for r in scan_licences(make(list(enumerate(stated)) + plain, "doc_id long, text string")).collect()}
     assert got == {text: family for text, family in stated.items() if family}
 
+def test_every_passage_teaches_the_licence_classifier(spark):
+    """One passage, made up for the test, among many lines without a licence stem."""
+    docs = spark.range(50_000).selectExpr("id AS doc_id", "if(id = 77, 'Permission of the zamboni driver is required.', concat('The river has ', id, ' bridges.')) AS text")
+    terms, regression = fit_licences(docs).classifier.stages
+    assert abs(regression.coefficientMatrix.toArray()[:, terms.indexOf("zamboni driver")]).max() > 0
+
 
 def test_licences_in_wordings_not_learned(make):
     """Statements made up for the test, in wordings that the classifier has not seen, and licences it does not know."""
