@@ -10,7 +10,7 @@ from portico import jobs
 from portico.operators.reports import critical_hours
 from portico.operators.runs import run_success_rate
 from portico.plans import etl
-from portico.plans.incremental import refresh_deliveries, refresh_touched_years, stored_critical_hours, stored_daily
+from portico.plans.incremental import CONFORMED, refresh_deliveries, refresh_touched_years, stored_critical_hours, stored_daily
 from portico.plans.layers import Layers
 from portico.schemas import DAILY_COLUMNS, RAW_COLUMNS
 from portico.sources.bronze import row_lineage
@@ -171,6 +171,17 @@ def test_refreshed_years_give_the_summaries_of_all(spark, small_dir, scratch):
     assert _rows(stored_critical_hours(spark, wh)) == _rows(critical_hours(batch.hourly))
 
 
+def test_refresh_conforms_new_lines_only(spark, scratch):
+    """Lines that were loaded without a refresh are caught up on by the next."""
+    wh = Warehouse(os.path.join(scratch, "wh"))
+    refresh_touched_years(spark, made_up_lines(spark, ["2023-03-04"]), wh)
+    before = files_of(wh.path(CONFORMED))
+    etl.bronze_ingest(spark, made_up_lines(spark, ["2023-05-04"], "g.csv"), wh)
+    refresh_touched_years(spark, made_up_lines(spark, ["2023-06-04"], "h.csv"), wh)
+    assert before < files_of(wh.path(CONFORMED))
+    assert wh.read(spark, etl.SILVER).count() == 3
+
+
 def test_first_failed_delivery_ends_the_refresh(spark, scratch):
     wh = Warehouse(os.path.join(scratch, "wh"))
     broken = made_up_lines(spark, ["2023-03-04"], "g.csv").withColumn("placa", F.raise_error(F.lit("unreadable")).cast("string"))
