@@ -7,6 +7,7 @@ from portico.sources.legacy import unpack_payloads
 
 HOT = ("gold_hourly", "gold_daily", "hour_alerts", "critical_hours", "top_plates", "validation_summary",
        "file_load_audit", "quarantine_rows", "timestamp_parse")
+STORED = ("insight_report",)
 LIMITED = ("hour_alerts", "peak_hours", "top_plates", "anomalies", "off_hours_access", "top_hours_status")
 
 
@@ -26,6 +27,15 @@ def test_limits_plan_as_top_k(spark, small_dir, name):
     assert "TakeOrderedAndProject" in _plan(getattr(jobs, name)(spark, small_dir))
 
 
+def _reads_raw_log(df):
+    return any("gate_log" in file for file in df.inputFiles())
+
+
+@pytest.mark.parametrize("name", STORED)
+def test_reports_with_many_reads_start_from_stored_records(spark, small_dir, name):
+    assert not _reads_raw_log(getattr(jobs, name)(spark, small_dir))
+
+
 def test_payloads_are_read_once(spark):
     fields = unpack_payloads(spark.createDataFrame([(1, '{"placa": "ABC-123"}')], "id long, raw_record string"))
     assert fields._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
