@@ -36,6 +36,11 @@ def test_reports_with_many_reads_start_from_stored_records(spark, small_dir, nam
     assert not _reads_raw_log(getattr(jobs, name)(spark, small_dir))
 
 
+def test_forecast_starts_from_a_stored_hourly_table(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(jobs.L, "hourly_demand_forecast", lambda hourly: hourly)
+    assert not _reads_raw_log(jobs.hourly_demand_forecast(spark, small_dir))
+
+
 def test_payloads_are_read_once(spark):
     fields = unpack_payloads(spark.createDataFrame([(1, '{"placa": "ABC-123"}')], "id long, raw_record string"))
     assert fields._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
