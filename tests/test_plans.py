@@ -7,7 +7,7 @@ from portico.sources.legacy import unpack_payloads
 
 HOT = ("gold_hourly", "gold_daily", "hour_alerts", "critical_hours", "top_plates", "validation_summary",
        "file_load_audit", "quarantine_rows", "timestamp_parse")
-STORED = ("insight_report", "usage_cube", "peak_occupancy", "legacy_migration")
+STORED = ("insight_report", "usage_cube", "peak_occupancy", "legacy_migration", "reporting_views")
 LIMITED = ("hour_alerts", "peak_hours", "top_plates", "anomalies", "off_hours_access", "top_hours_status")
 
 
