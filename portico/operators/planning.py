@@ -61,20 +61,24 @@ def usage_cube(silver: DataFrame) -> DataFrame:
 def vehicle_register(silver: DataFrame) -> DataFrame:
     """One row per vehicle across the spellings of its plate, with its usual type and permit use.
 
-    Only letters and digits tell plates apart.
+    Only letters and digits tell plates apart.  One pass counts each vehicle's entries by
+    plate, by type and by day; all figures come from these counts.
     """
     rows = silver.filter(F.col("is_valid")).withColumn("vehicle_id", F.regexp_replace("plate", r"[^\p{L}\p{Nd}]", ""))
-
-    def usual(column: str, different: str) -> DataFrame:
-        counts = rows.groupBy("vehicle_id", column).agg(F.count(F.lit(1)).alias("n"))
-        return counts.groupBy("vehicle_id").agg(F.min_by(column, F.struct(-F.col("n"), column)).alias(column), F.count(F.lit(1)).alias(different))
-
-    visits = rows.groupBy("vehicle_id").agg(
-        F.count(F.lit(1)).alias("accesses"), F.count_distinct("event_date").alias("active_days"), F.count_if(F.col("has_sticker")).alias("_stickers"),
-        F.min("event_ts").alias("first_access"), F.max("event_ts").alias("last_access"))
-    joined = visits.join(usual("plate", "spellings"), "vehicle_id").join(usual("vehicle_type", "types_seen"), "vehicle_id")
-    return joined.select("vehicle_id", "plate", "spellings", "vehicle_type", "types_seen", "accesses", "active_days",
-                         pct("_stickers", "accesses").alias("sticker_pct"), "first_access", "last_access")
+    split = ("plate", "vehicle_type", "event_date")
+    counts = rows.groupingSets([["vehicle_id", c] for c in split], "vehicle_id", *split).agg(
+        *[(F.grouping(c) == 0).alias(f"by_{c}") for c in split], F.count(F.lit(1)).alias("n"), F.count_if(F.col("has_sticker")).alias("stickers"),
+        F.min("event_ts").alias("first"), F.max("event_ts").alias("last"))
+
+    def usual(column: str) -> Column:
+        return F.min_by(column, F.when(F.col(f"by_{column}"), F.struct(-F.col("n"), column))).alias(column)
+
+    register = counts.groupBy("vehicle_id").agg(
+        usual("plate"), F.count_if("by_plate").alias("spellings"), usual("vehicle_type"), F.count_if("by_vehicle_type").alias("types_seen"),
+        F.sum(F.when(F.col("by_event_date"), F.col("n"))).alias("accesses"), F.count("event_date").alias("active_days"),
+        F.sum(F.when(F.col("by_event_date"), F.col("stickers"))).alias("_stickers"), F.min("first").alias("first_access"), F.max("last").alias("last_access"))
+    return register.select("vehicle_id", "plate", "spellings", "vehicle_type", "types_seen", "accesses", "active_days",
+                           pct("_stickers", "accesses").alias("sticker_pct"), "first_access", "last_access")
 
 
 def peak_occupancy(silver: DataFrame, stay_hours: int = 4) -> DataFrame:

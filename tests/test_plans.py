@@ -44,3 +44,8 @@ def test_forecast_starts_from_a_stored_hourly_table(spark, small_dir, monkeypatc
 def test_payloads_are_read_once(spark):
     fields = unpack_payloads(spark.createDataFrame([(1, '{"placa": "ABC-123"}')], "id long, raw_record string"))
     assert fields._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+
+
+def test_vehicle_register_reads_the_log_once(spark, small_dir):
+    plan = _plan(jobs.vehicle_register(spark, small_dir))
+    assert plan.count("FileScan") == 1
