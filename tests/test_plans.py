@@ -3,6 +3,7 @@
 import pytest
 
 from portico import jobs
+from portico.operators import conform as C
 from portico.sources.legacy import unpack_payloads
 
 HOT = ("gold_hourly", "gold_daily", "hour_alerts", "critical_hours", "top_plates", "validation_summary",
@@ -49,3 +50,9 @@ def test_payloads_are_read_once(spark):
 def test_vehicle_register_reads_the_log_once(spark, small_dir):
     plan = _plan(jobs.vehicle_register(spark, small_dir))
     assert plan.count("FileScan") == 1
+
+
+def test_stored_records_are_told_apart_by_plain_comparisons(spark, small_dir):
+    plan = C.storable(jobs.layers(spark, small_dir).conformed)._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert filters and not any("lambda" in line for line in filters)
