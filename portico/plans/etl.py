@@ -26,8 +26,9 @@ from portico.operators import reports as R
 from portico.plans.layers import utc_now
 from portico.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, RUN_LOG_SCHEMA
 from portico.sources import legacy
-from portico.sources.bronze import bronze_rows, new_bronze_rows
-from portico.functions.cleanse import parse_timestamp
+from portico.sources.bronze import STRIPPED, bronze_rows, new_bronze_rows
+from portico.functions.cleanse import iso_date, time_hour
+from portico.functions.text import strip
 from portico.sources.sinks import (
     Warehouse, full_refresh, replace_partitions, side_by_side, staged, touched_values, upsert_table, write_counted,
 )
@@ -46,8 +47,13 @@ EVENT_YEAR = "event_year"
 
 
 def load_year() -> Column:
-    """The bronze partition of a raw line."""
-    return F.year(parse_timestamp("fecha", "hora")[2]).alias(BRONZE_PARTITION)
+    """The bronze partition of a raw line: the year of its date, if its time can be read too."""
+    return load_year_of(strip("fecha"), strip("hora"))
+
+
+def load_year_of(date_text: Column, time_text: Column) -> Column:
+    """:func:`load_year` of texts that are stripped already."""
+    return F.when(time_hour(time_text).isNotNull(), F.year(iso_date(date_text))).alias(BRONZE_PARTITION)
 
 
 def in_partitions(col: Column, values: list) -> Column:
@@ -66,7 +72,7 @@ def new_lines(spark: SparkSession, raw: DataFrame, wh: Warehouse, loaded_at: dat
 
     Only the partitions that the lines fall in (``years``, looked up if not given) are compared.
     """
-    rows = bronze_rows(raw, loaded_at or utc_now(), extra=[load_year()])
+    rows = bronze_rows(raw, loaded_at or utc_now(), extra=[load_year_of(*map(F.col, STRIPPED))])
     if not wh.exists(spark, BRONZE):
         return rows
     years = touched_years(raw) if years is None else years
