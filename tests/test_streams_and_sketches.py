@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from portico import jobs
 from portico.operators import approx as A
+from portico.operators import conform as C
 from portico.operators import learn as L
 from portico.operators import quality as Q
 from portico.operators import reports as R
@@ -242,3 +243,11 @@ def test_golden_day(spark):
     assert [(b.day_type, b.records, b.avg_accesses, b.total_accesses) for b in both] == \
         [("Descanso Oficial", 0, None, None), ("Día Normal", 1, Decimal("5.00"), 5)]
     assert etl.STAGES[0] == "extract_to_bronze"
+
+
+def test_validity_alone_needs_no_other_field(spark, small_dir):
+    raw = jobs.raw_log(spark, small_dir).select(F.monotonically_increasing_id().alias("bronze_id"), *RAW_COLUMNS)
+    alone = C.validity(raw, keep=("bronze_id",))
+    whole = C.conform_fields(raw).select("bronze_id", "is_valid")
+    assert alone.exceptAll(whole).isEmpty() and alone.count() == whole.count()
+    assert "engomado" not in alone._jdf.queryExecution().executedPlan().toString()
