@@ -57,6 +57,14 @@ def test_bronze_rerun_adds_nothing_and_silver_is_replaced(spark, small_dir, scra
     assert _rows(lazy) == _rows(spark.read.parquet(wh.path(etl.SILVER)).select(*lazy.columns))
 
 
+def test_silver_load_searches_repeated_keys_once(spark, small_dir, scratch, monkeypatch):
+    wh, found, search = Warehouse(os.path.join(scratch, "wh")), [], etl.C.duplicate_groups
+    etl.bronze_ingest(spark, jobs.raw_log(spark, small_dir), wh)
+    monkeypatch.setattr(etl.C, "duplicate_groups", lambda *args: found.append(args) or search(*args))
+    etl.silver_load(spark, wh)
+    assert len(found) == 1
+
+
 def test_daily_run_logs_every_stage(spark, small_dir, scratch):
     wh = Warehouse(os.path.join(scratch, "wh"))
     raw = jobs.raw_log(spark, small_dir)
