@@ -303,9 +303,10 @@ def etl_daily_run(spark: SparkSession, raw: DataFrame, wh: Warehouse, run_id: st
         return status
 
     def extract():
-        offered = raw.count()
+        # The first load appends every line, so only later ones read the input again to count it.
+        first = not wh.exists(spark, BRONZE)
         appended = bronze_ingest(spark, raw, wh, run_ts)
-        return "SUCCESS", (offered, appended, 0)
+        return "SUCCESS", (appended if first else raw.count(), appended, 0)
 
     def transform():
         res = silver_load(spark, wh, pending_years(spark, wh))

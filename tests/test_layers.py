@@ -65,6 +65,14 @@ def test_silver_load_searches_repeated_keys_once(spark, small_dir, scratch, monk
     assert len(found) == 1
 
 
+def test_first_daily_run_reads_no_line_just_to_count_it(spark, small_dir, scratch, monkeypatch):
+    raw = jobs.raw_log(spark, small_dir)
+    n, counted = raw.count(), []
+    monkeypatch.setattr(raw, "count", lambda: counted.append(1) or n)
+    logs = [etl.etl_daily_run(spark, raw, Warehouse(os.path.join(scratch, "wh"))).first() for _ in range(2)]
+    assert [(r.records_processed, r.records_inserted) for r in logs] == [(n, n), (n, 0)] and len(counted) == 1
+
+
 def test_daily_run_logs_every_stage(spark, small_dir, scratch):
     wh = Warehouse(os.path.join(scratch, "wh"))
     raw = jobs.raw_log(spark, small_dir)
